@@ -38,8 +38,8 @@ def parse_money(raw: Column) -> Column:
 
 def iso_date_ok(raw: Column) -> Column:
     """True when ``raw`` is exactly YYYY-MM-DD and names a real date."""
-    return raw.rlike(ISO_DATE_RE) & F.try_to_date(raw, F.lit("yyyy-MM-dd")).isNotNull()
+    return raw.rlike(ISO_DATE_RE) & F.try_to_date(raw, "yyyy-MM-dd").isNotNull()
 
 
 def parse_iso_date(raw: Column) -> Column:
-    return F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(raw, "yyyy-MM-dd")
