@@ -152,12 +152,11 @@ def _key_flags(source: DataFrame, prior: DataFrame, spec: ObjectType) -> tuple[D
     return src, row
 
 
-def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
-    """Apply validated actions (from :func:`validate`) in seq order per key.
+def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """Validated actions with their ``outcome``, payload kept.
 
     ``source`` supplies source keys, ``prior`` is the live edit table the
-    actions start from. Returns the new edit table (untouched rows stay) and
-    the outcome of every action.
+    actions start from.
     """
     keys = list(spec.keys)
     seq, op, valid = F.col("seq"), F.col("op"), F.col("valid")
@@ -206,11 +205,18 @@ def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: Obj
         .when(is_new_at, F.lit("no_source"))
         .otherwise(F.lit("ok"))
     )
-    t = t.withColumn("outcome", outcome)
-    outcomes = t.select("seq", "ts", "editor", "op", *keys, "logged_key", "outcome")
+    payload = ["property"] + ["n_" + p for p in spec.stored]
+    return t.select("seq", "ts", "editor", "op", *keys, "logged_key", outcome.alias("outcome"), *payload)
+
 
-    # Final state: per property, the last accepted action that touched it.
-    ok = t.where(F.col("outcome") == "ok")
+def state_after(decided: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """The edit table after the accepted actions of ``decided``; untouched rows stay.
+
+    Per property, the value of the last accepted action that touched it.
+    """
+    keys = list(spec.keys)
+    seq, op = F.col("seq"), F.col("op")
+    ok = decided.where(F.col("outcome") == "ok")
     aggs = []
     for p in spec.stored:
         if p in spec.editable:
@@ -239,7 +245,17 @@ def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: Obj
         F.when(hit, F.col("last")["editor"]).otherwise(F.col("p__editor")).alias("editor"),
         F.when(hit, F.col("last")["ts"]).otherwise(F.col("p__updated_at")).alias("updated_at"),
     )
-    return ActionResult(edits=edits, outcomes=outcomes)
+    return edits
+
+
+def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Apply validated actions (from :func:`validate`) in seq order per key.
+
+    Returns the new edit table and the outcome of every action.
+    """
+    decided = decide(v, source, prior, spec)
+    outcomes = decided.select("seq", "ts", "editor", "op", *spec.keys, "logged_key", "outcome")
+    return ActionResult(edits=state_after(decided, prior, spec), outcomes=outcomes)
 
 
 def apply_actions(

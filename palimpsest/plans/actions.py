@@ -83,18 +83,23 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
     outcomes and the round folders.
     """
     out = out or work_path(spark, "action-rounds")
-    log = action_log(spark, root).withColumn("__day", act.utc_day(F.col("ts")))
-    days = [r[0] for r in log.select("__day").distinct().orderBy("__day").collect()]
+    # Validate and de-duplicate the whole log once; each round then reads
+    # only its own day's partition of the validated log.
+    validated = act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
+    validated.write.mode("overwrite").partitionBy("day").parquet(f"{out}/validated")
+    log = spark.read.parquet(f"{out}/validated")
+    days = [r[0] for r in log.select("day").distinct().orderBy("day").collect()]
     source_keys = write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
     edits = views.live_edits(spark, root)
     folders = []
     for day in days:
         folder = f"{out}/round={day.isoformat()}"
-        res = act.apply_actions(log.where(F.col("__day") == F.lit(day)).drop("__day"), source_keys, edits, EMPLOYEE)
-        edits = write_table(res.edits, f"{folder}/edits")
-        write_table(res.outcomes, f"{folder}/outcomes")
+        todays = log.where(F.col("day") == F.lit(day)).drop("day")
+        decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE), f"{folder}/outcomes")
+        edits = write_table(act.state_after(decided, edits, EMPLOYEE), f"{folder}/edits")
         folders.append(folder)
-    outcomes = spark.read.parquet(*[f"{f}/outcomes" for f in folders]) if folders else None
+    outcome_cols = ["seq", "ts", "editor", "op", "employee_id", "logged_key", "outcome"]
+    outcomes = spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(*outcome_cols) if folders else None
     return edits, outcomes, folders
 
 
