@@ -142,10 +142,12 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
     Expressed as ``max_by`` over a struct, so the reduction is a partial
     (map-side) aggregate and a hot key is combined before the shuffle.
-    Exact repeats collapse; among rows tied on ``order`` one is kept.
+    Exact repeats collapse; rows tied on ``order`` are ranked by their
+    remaining columns, so the choice is deterministic.
     """
     rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    ranking = order + [c for c in rest if c not in order]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in ranking]))
     agg = df.groupBy(*keys).agg(best.alias("__row"))
     return agg.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
