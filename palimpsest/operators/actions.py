@@ -51,17 +51,13 @@ class ActionResult:
 
 
 def distinct_actions(actions: DataFrame) -> DataFrame:
-    """One row per seq; replayed rows are identical copies."""
-    return actions.dropDuplicates(["seq"])
+    """One row per seq.
 
-
-def _text_ok(raw: Column) -> Column:
-    t = strip_ws(raw)
-    return F.coalesce((F.length(t) >= 1) & (F.length(t) <= TEXT_MAX), F.lit(False))
-
-
-def _id_ok(raw: Column) -> Column:
-    return F.coalesce(F.length(strip_ws(raw)) >= 1, F.lit(False))
+    Replayed rows are identical copies of the first, so a plain ``distinct``
+    removes them; unlike ``dropDuplicates(["seq"])`` it needs no ``first``
+    buffers over string columns and runs as a partial hash aggregate.
+    """
+    return actions.distinct()
 
 
 def _given_ok(raw: Column, rule: Column) -> Column:
@@ -78,49 +74,60 @@ def validate(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
     salary text reading as 0 to 9,999,999,999.99, rounded half-up to cents;
     status from the allowed list; a non-blank department link; an edit
     giving at least one editable property; a revert naming one.
+
+    Trimmed and parsed values are projected once, so each regular
+    expression and cast runs once per row rather than once per rule.
     """
     (key,) = spec.keys
-    a = distinct_actions(actions)
+    a = distinct_actions(actions).select(
+        "*",
+        strip_ws(F.col("first_name")).alias("__first_name"),
+        strip_ws(F.col("department")).alias("__department"),
+        strip_ws(F.col("department_id")).alias("__department_id"),
+        F.coalesce(money_text_ok(F.col("salary")), F.lit(False)).alias("__salary_ok"),
+        parse_money(F.col("salary")).alias("__salary"),
+        F.coalesce(iso_date_ok(F.col("hire_date")), F.lit(False)).alias("__hire_ok"),
+        parse_iso_date(F.col("hire_date")).alias("__hire_date"),
+    )
     op = F.col("op")
     is_create, is_edit, is_revert = op == "create", op == "edit", op == "revert"
-    salary_ok = _given_ok(F.col("salary"), money_text_ok(F.col("salary")))
+
+    def text_ok(c: str) -> Column:
+        return F.coalesce((F.length(F.col(c)) >= 1) & (F.length(F.col(c)) <= TEXT_MAX), F.lit(False))
+
+    salary_ok = F.col("salary").isNull() | F.col("__salary_ok")
     status_ok = _given_ok(F.col("status"), F.col("status").isin(*EMPLOYEE_STATUSES))
-    depid_ok = _given_ok(F.col("department_id"), _id_ok(F.col("department_id")))
+    depid_ok = F.col("department_id").isNull() | F.coalesce(F.length(F.col("__department_id")) >= 1, F.lit(False))
     any_edit = F.col("salary").isNotNull() | F.col("status").isNotNull() | F.col("department_id").isNotNull()
     prefix_ok = F.col(key).isNull() | F.col(key).startswith(spec.key_prefix)
     error = (
         F.when(~F.coalesce(op.isin(*OPS), F.lit(False)), F.lit("unknown op"))
         .when(~is_create & F.col(key).isNull(), F.lit("missing target key"))
         .when(is_create & ~prefix_ok, F.lit(f"created key must start with {spec.key_prefix}"))
-        .when(is_create & ~_text_ok(F.col("first_name")), F.lit("first_name must be 1-120 characters"))
-        .when(is_create & ~_text_ok(F.col("department")), F.lit("department must be 1-120 characters"))
-        .when(is_create & ~F.coalesce(iso_date_ok(F.col("hire_date")), F.lit(False)), F.lit("hire_date must be a YYYY-MM-DD date"))
+        .when(is_create & ~text_ok("__first_name"), F.lit("first_name must be 1-120 characters"))
+        .when(is_create & ~text_ok("__department"), F.lit("department must be 1-120 characters"))
+        .when(is_create & ~F.col("__hire_ok"), F.lit("hire_date must be a YYYY-MM-DD date"))
         .when((is_create | is_edit) & ~salary_ok, F.lit("salary must be a number from 0 to 9999999999.99"))
         .when((is_create | is_edit) & ~status_ok, F.lit("status must be active, on_leave or terminated"))
         .when((is_create | is_edit) & ~depid_ok, F.lit("department_id must not be blank"))
         .when(is_edit & ~any_edit, F.lit("edit gives no editable property"))
         .when(is_revert & ~F.coalesce(F.col("property").isin(*spec.editable), F.lit(False)), F.lit("revert names no editable property"))
     )
-    valid = error.isNull()
+    checked = a.withColumn("error", error)
+    valid = F.col("error").isNull()
     create_or_edit = valid & (is_create | is_edit)
-
-    def keep(c: Column, when: Column) -> Column:
-        return F.when(when, c)
-
     normal = {
-        "n_first_name": keep(strip_ws(F.col("first_name")), valid & is_create),
-        "n_department": keep(strip_ws(F.col("department")), valid & is_create),
-        "n_department_id": keep(strip_ws(F.col("department_id")), create_or_edit),
-        "n_hire_date": keep(parse_iso_date(F.col("hire_date")), valid & is_create),
-        "n_salary": keep(parse_money(F.col("salary")), create_or_edit),
-        "n_status": keep(
-            F.when(is_create, F.coalesce(F.col("status"), F.lit("active"))).otherwise(F.col("status")), create_or_edit
-        ),
+        "n_first_name": F.when(valid & is_create, F.col("__first_name")),
+        "n_department": F.when(valid & is_create, F.col("__department")),
+        "n_department_id": F.when(create_or_edit, F.col("__department_id")),
+        "n_hire_date": F.when(valid & is_create, F.col("__hire_date")),
+        "n_salary": F.when(create_or_edit, F.col("__salary")),
+        "n_status": F.when(create_or_edit, F.when(is_create, F.coalesce(F.col("status"), F.lit("active"))).otherwise(F.col("status"))),
     }
     target = F.when(is_create, F.coalesce(F.col(key), F.concat(F.lit(spec.key_prefix), F.col("seq").cast("string")))).otherwise(
         F.col(key)
     )
-    return a.select(
+    return checked.select(
         "seq",
         "ts",
         "editor",
@@ -129,7 +136,7 @@ def validate(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
         target.alias(key),
         F.when(valid, F.col("property")).alias("property"),
         valid.alias("valid"),
-        error.alias("error"),
+        "error",
         *[c.alias(n) for n, c in normal.items()],
     )
 
@@ -259,12 +266,29 @@ def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: Obj
 
 
 def apply_actions(
-    actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE, ops: tuple[str, ...] | None = None
+    actions: DataFrame,
+    source: DataFrame,
+    prior: DataFrame,
+    spec: ObjectType = EMPLOYEE,
+    ops: tuple[str, ...] | None = None,
+    materialize: bool = True,
 ) -> ActionResult:
-    """Validate and apply an action log; ``ops`` keeps only actions whose op is listed."""
+    """Validate and apply an action log; ``ops`` keeps only actions whose op is listed.
+
+    The validated log feeds three branches of the plan (the per-key
+    aggregates and the final join). With ``materialize`` it is written once
+    to the session's checkpoint folder, which also cuts its lineage, instead
+    of being de-duplicated and validated three times.
+    """
     if ops is not None:
         actions = actions.where(F.col("op").isin(*ops))
-    return apply_validated(validate(actions, spec), source, prior, spec)
+    v = validate(actions, spec)
+    if materialize:
+        from palimpsest.session import checkpoint_root
+
+        checkpoint_root(actions.sparkSession)
+        v = v.checkpoint(eager=True)
+    return apply_validated(v, source, prior, spec)
 
 
 def check_targets(actions: DataFrame, visible: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
