@@ -36,7 +36,8 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def action_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return apply_log(spark, root).outcomes.select("seq", "op", "employee_id", "outcome")
+    """The outcome of every distinct logged action, with its resolved target key."""
+    return apply_log(spark, root).outcomes.select("seq", "op", "logged_key", "employee_id", "outcome")
 
 
 def create_objects(spark: SparkSession, root: str) -> DataFrame:

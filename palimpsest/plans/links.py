@@ -64,6 +64,11 @@ def apply_link_actions(spark: SparkSession, root: str) -> DataFrame:
     return link_actions(spark, root).edits
 
 
+def link_action_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every distinct logged link action."""
+    return link_actions(spark, root).outcomes.select("seq", "op", "employee_id", "project_id", "outcome")
+
+
 def run_cascade(spark: SparkSession, root: str, out: str | None = None, editor: str = "cascade", at=dt.datetime(2026, 3, 3, tzinfo=UTC)) -> DataFrame:
     out = out or work_path(spark, "cascade-delete")
     deleted = views.live_edits(spark, root).where(F.col("is_deleted"))
