@@ -142,7 +142,7 @@ def validate(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
 
 
 def validate_actions(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
-    """The contract view of :func:`validate`: seq, valid, error and payload."""
+    """The public view of :func:`validate`: seq, valid, error and payload."""
     v = validate(actions, spec)
     return v.select("seq", "valid", "error", *[F.col("n_" + p).alias(p) for p in spec.stored])
 

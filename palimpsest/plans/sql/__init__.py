@@ -1,5 +1,5 @@
-"""Reference SQL, one file per job, stating in DuckDB's dialect what the job
-returns over the same tables registered as views under their own names.
+"""Expected-result SQL, one file per job, stating in DuckDB's dialect what the
+job returns over the same tables registered as views under their own names.
 Tests compare each job with its statement."""
 
 from __future__ import annotations
