@@ -16,7 +16,7 @@ def strip_ws(c: Column) -> Column:
 
 
 def like_pattern(term: str) -> str:
-    """A case-folded LIKE pattern matching ``term`` anywhere in a value.
+    """A LIKE pattern matching ``term`` anywhere in a value (use with ``ilike``).
 
     ``%`` and ``_`` keep their wildcard meaning; every other character,
     backslash included, is literal. The term is trimmed first; Spark's
@@ -25,7 +25,7 @@ def like_pattern(term: str) -> str:
     import re
 
     t = re.sub(r"^[ \t\n\r\x0b\f]+|[ \t\n\r\x0b\f]+$", "", term or "")
-    return "%" + t.replace("\\", "\\\\").lower() + "%"
+    return "%" + t.replace("\\", "\\\\") + "%"
 
 
 def contains_term(c: Column, pattern: str) -> Column:

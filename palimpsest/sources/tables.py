@@ -58,7 +58,7 @@ def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, locatio
     """
     from palimpsest.operators.reconcile import overlay_sql, reconcile_sql
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}/{namespace}.db'")
     tables = {
         f"{spec.name}_base": spec.source_schema(),
         f"{spec.name}_write": spec.live_schema(),
