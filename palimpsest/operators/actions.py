@@ -291,6 +291,26 @@ def apply_actions(
     return apply_validated(v, source, prior, spec)
 
 
+def create_objects(actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Insert created objects under fresh or supplied namespaced keys; never the source."""
+    return apply_actions(actions, source, prior, spec, ops=("create",))
+
+
+def edit_objects(actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Sparse upserts of editable properties on visible objects."""
+    return apply_actions(actions, source, prior, spec, ops=("edit",))
+
+
+def revert_property(actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Clear one override per action so the current source value shows again."""
+    return apply_actions(actions, source, prior, spec, ops=("revert",))
+
+
+def delete_objects(actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Tombstone visible objects, keeping their overrides."""
+    return apply_actions(actions, source, prior, spec, ops=("delete",))
+
+
 def check_targets(actions: DataFrame, visible: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
     """Edit and delete actions, each with whether its key is a visible object.
 

@@ -48,6 +48,16 @@ def traverse_links(links: DataFrame, left: DataFrame, right: DataFrame, left_col
     return links.join(lft, link.left_key).join(rgt, link.right_key)
 
 
+def traverse_fk(objects: DataFrame, targets: DataFrame, fk: str, target_cols) -> DataFrame:
+    """Each object with its foreign-key target's columns; null when the target is missing or hidden.
+
+    ``targets`` are the reconciled (tombstone-free) target objects keyed by
+    ``fk``. Targets are a dimension: adaptive execution broadcasts them when
+    their measured size is small, and falls back to a shuffle join otherwise.
+    """
+    return objects.join(targets.select(fk, *target_cols), fk, "left")
+
+
 def check_cardinality(links: DataFrame, link: LinkType = ASSIGNMENT) -> DataFrame:
     """Left ends linked to two or more distinct right ends (one-to-one violations)."""
     agg = links.groupBy(link.left_key).agg(F.count_distinct(link.right_key).alias("links"))

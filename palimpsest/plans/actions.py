@@ -41,19 +41,19 @@ def action_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_objects(spark: SparkSession, root: str) -> DataFrame:
-    return apply_log(spark, root, ops=("create",)).edits
+    return act.create_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def edit_objects(spark: SparkSession, root: str) -> DataFrame:
-    return apply_log(spark, root, ops=("edit",)).edits
+    return act.edit_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def revert_property(spark: SparkSession, root: str) -> DataFrame:
-    return apply_log(spark, root, ops=("revert",)).edits
+    return act.revert_property(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def delete_objects(spark: SparkSession, root: str) -> DataFrame:
-    return apply_log(spark, root, ops=("delete",)).edits
+    return act.delete_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def check_targets(spark: SparkSession, root: str) -> DataFrame:

@@ -87,8 +87,8 @@ def departments_visible(spark: SparkSession, root: str) -> DataFrame:
 def traverse_fk(spark: SparkSession, root: str) -> DataFrame:
     """Each visible employee with its department's columns, null when missing or deleted."""
     emp = views.overlay(spark, root).select("employee_id", "department_id")
-    dep = views.departments(spark, root).select("department_id", "department_name", "cost_center")
-    return emp.join(dep, "department_id", "left").select("employee_id", "department_id", "department_name", "cost_center")
+    out = lk.traverse_fk(emp, views.departments(spark, root), "department_id", ["department_name", "cost_center"])
+    return out.select("employee_id", "department_id", "department_name", "cost_center")
 
 
 def dangling_fk_report(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,11 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     return rc.reconcile(base(spark, root), durable_edits(spark, root), EMPLOYEE)
 
 
+def reconcile_small_edits(spark: SparkSession, root: str, max_edit_keys: int = 2_000_000) -> DataFrame:
+    """The analytic view, passing unedited source rows through when the edits are few."""
+    return rc.reconcile_small_edits(base(spark, root), durable_edits(spark, root), EMPLOYEE, max_edit_keys)
+
+
 def overlay(spark: SparkSession, root: str) -> DataFrame:
     """Live view: latest source row per key with the live edits, at once."""
     return rc.overlay(employee_mirror(spark, root), live_edits(spark, root), EMPLOYEE)
@@ -94,3 +99,21 @@ def departments(spark: SparkSession, root: str) -> DataFrame:
         DEPARTMENT.stored + ["is_new", "is_deleted"],
     )
     return j.where(rc.not_tombstoned()).select("department_id", *[rc.resolved(p) for p in DEPARTMENT.stored], rc.origin())
+
+
+def define_tables(spark: SparkSession, root: str, namespace: str = "editable", location: str | None = None) -> DataFrame:
+    """Define the employee tables and views in the catalog, load them, and read the analytic view.
+
+    The tables are created if missing under ``location`` (a new folder under
+    the checkpoint root by default) and loaded from ``root``; the result is
+    the analytic view read back through the catalog.
+    """
+    from palimpsest.session import work_path
+    from palimpsest.sources.tables import define_tables as define
+
+    location = location or work_path(spark, "catalog")
+    define(spark, EMPLOYEE, namespace, location)
+    for name in ("employee_base", "employee_write", "employee_app_changes"):
+        cols = spark.table(f"`{namespace}`.`{name}`").columns
+        scan(spark, root, name).select(*cols).write.insertInto(f"`{namespace}`.`{name}`", overwrite=True)
+    return spark.table(f"`{namespace}`.`employee_gold`")

@@ -40,8 +40,13 @@ def read_live_edits(edits: DataFrame, spec: ObjectType) -> DataFrame:
     return conform(edits, spec.live_schema())
 
 
-def read_jdbc_edits(spark: SparkSession, url: str, table: str, spec: ObjectType, predicates=None, **props) -> DataFrame:
-    """Read a live edit table from a JDBC database, partitioned by ``predicates``."""
+def read_edits(spark: SparkSession, url: str, table: str, spec: ObjectType, predicates=None, **props) -> DataFrame:
+    """Read a whole live edit table from a JDBC database into its declared schema.
+
+    ``predicates`` (one WHERE clause per partition, e.g. key ranges) split
+    the read across tasks instead of fetching every row through one
+    connection.
+    """
     if predicates:
         df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     else:
