@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.functions.text import as_text
+from palimpsest.operators.reconcile import E as E_
+from palimpsest.operators.reconcile import S as S_
 from palimpsest.operators.reconcile import join_pairs, reconcile
 from palimpsest.spec import EMPLOYEE, ObjectType, spark_type
 
@@ -151,3 +153,27 @@ def view_drift(mirror_rows: DataFrame, live: DataFrame, durable: DataFrame, spec
         differing.alias("differing"),
     )
     return out.where(~(F.col("in_live") & F.col("in_analytic")) | (F.size("differing") > 0))
+
+
+def redundant_overrides(mirror_rows: DataFrame, live: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """Non-null overrides of editable properties that equal the current source value.
+
+    Such an override hides no source value today, but it would mask a later
+    refresh of that property; the report lists them for review or revert.
+    """
+    keys = list(spec.keys)
+    j = join_pairs(mirror_rows, live, keys, spec.editable, spec.editable + ["is_deleted", "editor", "updated_at"], how="inner")
+    per_prop = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(p).alias("property"),
+                    as_text(F.col(E_ + p), spark_type(spec.prop(p).dtype)).alias("value"),
+                    (F.col(E_ + p).isNotNull() & (F.col(E_ + p) == F.col(S_ + p))).alias("same"),
+                )
+                for p in spec.editable
+            ]
+        )
+    )
+    x = j.where(~F.col(E_ + "is_deleted")).select(*keys, F.col(E_ + "editor").alias("editor"), F.col(E_ + "updated_at").alias("updated_at"), per_prop.alias("x"))
+    return x.where("x.same").select(*keys, "x.property", "x.value", "editor", "updated_at")

@@ -121,3 +121,8 @@ def refresh_materialized(spark: SparkSession, root: str) -> DataFrame:
     changed = applied.select("employee_id").unionByName(ed.merged_keys(durable, live))
     new_durable = write_table(ed.merge_edits(durable, live, BRIDGE_TIME), f"{out}/employee_app_changes")
     return refresh_view(stored, new_source, new_durable, changed, f"{out}/employee_gold")
+
+
+def redundant_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Live overrides equal to the latest source value, which change nothing today."""
+    return ed.redundant_overrides(views.employee_mirror(spark, root), views.live_edits(spark, root))
