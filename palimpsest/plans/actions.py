@@ -80,25 +80,35 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
     """Apply the log in UTC-day rounds, each from the previous round's table.
 
     Every round's edit table and outcomes are written under ``out``, which
-    also cuts the lineage between rounds. Returns the last edit table, all
-    outcomes and the round folders.
+    also cuts the lineage between rounds. Run again with the same ``out``
+    after a failure, it reuses the rounds that finished and continues from
+    the last one. Returns the last edit table, all outcomes and the round
+    folders.
     """
+    from palimpsest.streaming.sinks import finished
+
     out = out or work_path(spark, "action-rounds")
     # Validate and de-duplicate the whole log once; each round then reads
     # only its own day's partition of the validated log.
-    validated = act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
-    validated.write.mode("overwrite").partitionBy("day").parquet(f"{out}/validated")
+    if not finished(spark, f"{out}/validated"):
+        validated = act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
+        validated.write.mode("overwrite").partitionBy("day").parquet(f"{out}/validated")
     log = spark.read.parquet(f"{out}/validated")
     days = [r[0] for r in log.select("day").distinct().orderBy("day").collect()]
-    source_keys = write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
+    if not finished(spark, f"{out}/source_keys"):
+        write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
+    source_keys = spark.read.parquet(f"{out}/source_keys")
     edits = views.live_edits(spark, root)
     folders = []
     for day in days:
         folder = f"{out}/round={day.isoformat()}"
+        folders.append(folder)
+        if finished(spark, f"{folder}/edits"):
+            edits = spark.read.parquet(f"{folder}/edits")
+            continue
         todays = log.where(F.col("day") == F.lit(day)).drop("day")
         decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE), f"{folder}/outcomes")
         edits = write_table(act.state_after(decided, edits, EMPLOYEE), f"{folder}/edits")
-        folders.append(folder)
     outcome_cols = ["seq", "ts", "editor", "op", "employee_id", "logged_key", "outcome"]
     outcomes = spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(*outcome_cols) if folders else None
     return edits, outcomes, folders

@@ -145,7 +145,10 @@ def apply_edit_batch(
 ) -> DataFrame:
     """Apply the employee and link actions of [start, end) entirely or not at all.
 
-    Both new edit tables are written only when every outcome is ok.
+    Both new edit tables are written only when every outcome is ok, and the
+    batch counts as applied only once ``out/_committed`` exists, which is
+    written after both tables: a failure between the two table writes
+    leaves no committed batch, and a rerun writes both again.
     """
     from palimpsest.plans import actions as action_plans
 
@@ -169,4 +172,14 @@ def apply_edit_batch(
     if summary.first()["accepted"]:
         write_table(emp.edits, f"{out}/employee_write")
         write_table(lnk.edits, f"{out}/assignment_write")
+        summary.write.mode("overwrite").parquet(f"{out}/_committed")
     return summary
+
+
+def committed_batch(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame] | None:
+    """The employee and link edit tables of a committed batch, or None."""
+    from palimpsest.streaming.sinks import finished
+
+    if not finished(spark, f"{out}/_committed"):
+        return None
+    return spark.read.parquet(f"{out}/employee_write"), spark.read.parquet(f"{out}/assignment_write")

@@ -151,3 +151,28 @@ def test_split_log_anywhere_gives_same_state(spark, sf001):
     first = act.apply_actions(log.where(F.col("seq") <= cut), base, prior).edits
     second = act.apply_actions(log.where(F.col("seq") > cut), base, first).edits
     assert sorted(map(tuple, second.select(*EDIT_COLS).collect())) == sorted(map(tuple, whole.select(*EDIT_COLS).collect()))
+
+
+def test_rounds_resume_from_finished_rounds(spark, sf001, tmp_path):
+    out = str(tmp_path / "rounds")
+    edits, _, folders = plans.apply_rounds(spark, sf001, out)
+    again, _, folders2 = plans.apply_rounds(spark, sf001, out)
+    assert folders == folders2
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, edits.collect()))
+
+
+def test_edit_batch_is_all_or_nothing(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from palimpsest.plans import links
+
+    utc = dt.timezone.utc
+    day = (dt.datetime(2026, 2, 10, tzinfo=utc), dt.datetime(2026, 2, 11, tzinfo=utc))
+    row = links.apply_edit_batch(spark, sf001, *day, out=str(tmp_path / "day")).first()
+    assert row["actions"] > 0 and row["failed"] > 0 and not row["accepted"]
+    assert links.committed_batch(spark, str(tmp_path / "day")) is None
+    empty = links.apply_edit_batch(
+        spark, sf001, dt.datetime(2030, 1, 1, tzinfo=utc), dt.datetime(2030, 1, 2, tzinfo=utc), out=str(tmp_path / "empty")
+    ).first()
+    assert (empty["accepted"], empty["actions"], empty["failed"]) == (True, 0, 0)
+    assert links.committed_batch(spark, str(tmp_path / "empty")) is not None
