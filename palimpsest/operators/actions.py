@@ -19,11 +19,12 @@ action's outcome follows from three per-key scalars:
   *has an edit row* before i when it had one, was created, or ``e < seq_i``.
 
 All three are ``min`` aggregates, so they combine map-side and a hot key
-never gathers in one task; the actions meet them through equi-joins whose
-skewed partitions adaptive execution splits. The final state per key takes,
-per property, the value of the last accepted action that touched it:
-``max_by(struct(value), when(touched, seq))`` keeps a revert's null apart
-from "not touched", which ``last(..., ignorenulls)`` would lose.
+never gathers in one task; the actions meet them through equi-joins in which
+the rows of hot keys are salted over many tasks (:mod:`skew`).
+The final state per key takes, per property, the value of the last accepted
+action that touched it: ``max_by(struct(value), when(touched, seq))`` keeps
+a revert's null apart from "not touched", which ``last(..., ignorenulls)``
+would lose.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.parse import iso_date_ok, money_text_ok, parse_iso_date, parse_money
 from palimpsest.functions.text import strip_ws
+from palimpsest.operators import skew
 from palimpsest.spec import EMPLOYEE, EMPLOYEE_STATUSES, ObjectType
 
 OPS = ("create", "edit", "revert", "delete")
@@ -185,8 +187,9 @@ def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType =
         return F.col("init_born") | F.coalesce(c_col < seq, F.lit(False))
 
     # d, e: first delete / edit-or-delete made while born.
-    touching = v.where(valid & op.isin("edit", "delete")).select(*keys, "seq", "op").join(
-        per_key.select(*keys, "c", "init_born"), keys
+    hot = skew.hot_keys(v.select(*keys), keys)
+    touching = skew.salted_join(
+        v.where(valid & op.isin("edit", "delete")).select(*keys, "seq", "op"), per_key.select(*keys, "c", "init_born"), keys, hot, "seq", "inner"
     )
     de = (
         touching.where(born())
@@ -195,7 +198,7 @@ def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType =
     )
     per_key = per_key.join(de, keys, "left")
 
-    t = v.join(per_key, keys, "left")
+    t = skew.salted_join(v, per_key, keys, hot, "seq", "left")
 
     def before(c: str) -> Column:
         return F.coalesce(F.col(c) < seq, F.lit(False))
