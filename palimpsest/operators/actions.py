@@ -161,11 +161,12 @@ def _key_flags(source: DataFrame, prior: DataFrame, spec: ObjectType) -> tuple[D
     return src, row
 
 
-def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
+def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE, hot: DataFrame | None = None) -> DataFrame:
     """Validated actions with their ``outcome``, payload kept.
 
     ``source`` supplies source keys, ``prior`` is the live edit table the
-    actions start from.
+    actions start from. ``hot`` lists the keys to salt (from
+    :func:`skew.hot_keys`); it is found from ``v`` when not given.
     """
     keys = list(spec.keys)
     seq, op, valid = F.col("seq"), F.col("op"), F.col("valid")
@@ -187,7 +188,7 @@ def decide(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType =
         return F.col("init_born") | F.coalesce(c_col < seq, F.lit(False))
 
     # d, e: first delete / edit-or-delete made while born.
-    hot = skew.hot_keys(v.select(*keys), keys)
+    hot = skew.hot_keys(v.select(*keys), keys) if hot is None else hot
     touching = skew.salted_join(
         v.where(valid & op.isin("edit", "delete")).select(*keys, "seq", "op"), per_key.select(*keys, "c", "init_born"), keys, hot, "seq", "inner"
     )

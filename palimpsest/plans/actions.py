@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.operators import actions as act
 from palimpsest.operators import reconcile as rc
+from palimpsest.operators import skew
 from palimpsest.plans import views
 from palimpsest.session import work_path
 from palimpsest.sources.tables import scan, write_table
@@ -98,6 +99,8 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
     if not finished(spark, f"{out}/source_keys"):
         write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
     source_keys = spark.read.parquet(f"{out}/source_keys")
+    # Hot keys are judged once, by their share of the whole log.
+    hot = F.broadcast(write_table(skew.hot_keys(log.select("employee_id"), ["employee_id"]), f"{out}/hot_keys"))
     edits = views.live_edits(spark, root)
     folders = []
     for day in days:
@@ -107,7 +110,7 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
             edits = spark.read.parquet(f"{folder}/edits")
             continue
         todays = log.where(F.col("day") == F.lit(day)).drop("day")
-        decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE), f"{folder}/outcomes")
+        decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE, hot), f"{folder}/outcomes")
         edits = write_table(act.state_after(decided, edits, EMPLOYEE), f"{folder}/edits")
     outcome_cols = ["seq", "ts", "editor", "op", "employee_id", "logged_key", "outcome"]
     outcomes = spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(*outcome_cols) if folders else None
