@@ -54,12 +54,15 @@ def read_edits(spark: SparkSession, url: str, table: str, spec: ObjectType, pred
     return read_live_edits(df, spec)
 
 
-def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, location: str) -> list[str]:
+def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, location: str, buckets: int | None = None) -> list[str]:
     """Idempotently create the source table, both edit tables and both views.
 
     Tables are Parquet under ``location``; the live view (overlay) reads the
     source and live edits, the analytic view reads the source and durable
-    edits with computed columns. Returns the names that now exist.
+    edits with computed columns. With ``buckets``, all three tables are
+    clustered by the key into that many buckets, so the key joins of both
+    views read co-located buckets and need no shuffle. Returns the names
+    that now exist.
     """
     from palimpsest.operators.reconcile import overlay_sql, reconcile_sql
 
@@ -71,8 +74,10 @@ def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, locatio
     }
     for name, schema in tables.items():
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(f"`{k}`" for k in spec.keys)
+        clustered = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS " if buckets else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl}) USING parquet {clustered}"
             f"LOCATION '{location.rstrip('/')}/{name}'"
         )
 

@@ -39,3 +39,16 @@ def test_reconcile_reads_only_needed_columns(spark, sf001):
     text = plan(df)
     assert "ReadSchema: struct<employee_id:string,salary:decimal(12,2)>" in text
     assert "_etl_ts" not in text
+
+
+def test_bucketed_tables_reconcile_without_exchange(spark, sf001, tmp_path):
+    from palimpsest.sources.tables import define_tables
+
+    define_tables(spark, EMPLOYEE, "bucketed_test", str(tmp_path), buckets=4)
+    for name in ("employee_base", "employee_app_changes"):
+        cols = spark.table(f"bucketed_test.{name}").columns
+        spark.read.parquet(f"{sf001}/{name}.parquet").select(*cols).write.insertInto(f"bucketed_test.{name}", overwrite=True)
+    df = rc.reconcile(spark.table("bucketed_test.employee_base"), spark.table("bucketed_test.employee_app_changes"), EMPLOYEE)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in text
+    assert df.count() == views.reconcile(spark, sf001).count()
