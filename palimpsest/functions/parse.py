@@ -42,4 +42,5 @@ def iso_date_ok(raw: Column) -> Column:
 
 
 def parse_iso_date(raw: Column) -> Column:
+    """The date named by YYYY-MM-DD text, null when it names no real day."""
     return F.try_to_date(raw, "yyyy-MM-dd")

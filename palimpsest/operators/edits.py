@@ -59,6 +59,7 @@ def merged_keys(durable: DataFrame, incoming: DataFrame, spec: ObjectType = EMPL
 
 
 def sync_status(durable: DataFrame) -> DataFrame:
+    """Size and freshness of a durable edit table: rows, latest source update, latest sync."""
     return durable.agg(
         F.count(F.lit(1)).alias("write_rows"),
         F.max("src_updated_at").alias("latest_source_update"),
@@ -100,6 +101,7 @@ def purge_edits(live: DataFrame, durable: DataFrame, spec: ObjectType = EMPLOYEE
 
 
 def empty_like(df: DataFrame) -> DataFrame:
+    """An empty table with the schema of ``df``."""
     return df.limit(0)
 
 

@@ -31,6 +31,7 @@ def link_source(base: DataFrame, link: LinkType = ASSIGNMENT) -> DataFrame:
 
 
 def reconcile_links(base: DataFrame, edits: DataFrame, link: LinkType = ASSIGNMENT) -> DataFrame:
+    """Links keyed by the pair: one source row per pair FULL OUTER link edits, tombstones hidden."""
     j = join_pairs(link_source(base, link), edits, link.keys, link.stored, link.stored + ["is_deleted"])
     return j.where(not_tombstoned()).select(*link.keys, *[resolved(p) for p in link.stored])
 

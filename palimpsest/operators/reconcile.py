@@ -54,6 +54,7 @@ def not_tombstoned() -> Column:
 
 
 def resolved(prop: str, policy: str = "edit_wins") -> Column:
+    """A stored property resolved by its precedence policy."""
     if policy == "source_wins":
         return F.coalesce(F.col(S + prop), F.col(E + prop)).alias(prop)
     return F.coalesce(F.col(E + prop), F.col(S + prop)).alias(prop)
@@ -215,6 +216,7 @@ def provenance(mirror_rows: DataFrame, live_edits: DataFrame, spec: ObjectType)
 
 
 def classify_origin(mirror_rows: DataFrame, live_edits: DataFrame, spec: ObjectType) -> DataFrame:
+    """Each visible key with its origin: app-created, app-edited or source."""
     j = join_pairs(mirror_rows, live_edits, list(spec.keys), [], ["is_new", "is_deleted"])
     return j.where(not_tombstoned()).select(*spec.keys, origin())
 
@@ -229,6 +231,7 @@ def visible_keys(mirror_rows: DataFrame, live_edits: DataFrame, spec: ObjectType
 
 
 def reconcile_sql(spec: ObjectType, source: str, edits: str) -> str:
+    """Spark SQL text of the analytic view over two named tables."""
     keys = " AND ".join(f"s.`{k}` = e.`{k}`" for k in spec.keys)
     key_cols = ", ".join(f"coalesce(s.`{k}`, e.`{k}`) AS `{k}`" for k in spec.keys)
     props = ", ".join(f"coalesce(e.`{p}`, s.`{p}`) AS `{p}`" for p in spec.stored)
@@ -238,6 +241,7 @@ def reconcile_sql(spec: ObjectType, source: str, edits: str) -> str:
 
 
 def overlay_sql(spec: ObjectType, source: str, edits: str) -> str:
+    """Spark SQL text of the live view over two named tables."""
     keys = ", ".join(f"`{k}`" for k in spec.keys)
     rest = [c for c in spec.stored + ["_etl_run_id", "_etl_ts"]]
     row = ", ".join(f"`{c}`" for c in rest)

@@ -112,6 +112,7 @@ def run_summary(base: DataFrame, run_id: str | None, watched_keys, spec: ObjectT
 
 
 def run_rows(base: DataFrame, run_id: str, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """The source rows one ingest run wrote, ordered by key."""
     return base.where(F.col(RUN) == F.lit(run_id)).orderBy(*spec.keys)
 
 
@@ -124,6 +125,7 @@ def run_by_size(base: DataFrame, largest: bool) -> str | None:
 
 
 def earliest_batch(refresh: DataFrame) -> str | None:
+    """The run id of the refresh batch with the least stamp (ties: least id)."""
     first = refresh.select(RUN, TS).distinct().orderBy(F.asc_nulls_last(TS), F.asc(RUN)).first()
     return first[0] if first else None
 

@@ -19,15 +19,18 @@ UTC = dt.timezone.utc
 
 
 def action_log(spark: SparkSession, root: str) -> DataFrame:
+    """The employee action log."""
     return scan(spark, root, "employee_actions")
 
 
 def apply_log(spark: SparkSession, root: str, ops=None, log: DataFrame | None = None) -> act.ActionResult:
+    """Apply the employee action log (or ``log``) to the live edits; returns edits and outcomes."""
     log = action_log(spark, root) if log is None else log
     return act.apply_actions(log, views.base(spark, root), views.live_edits(spark, root), EMPLOYEE, ops)
 
 
 def validate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct action with its validity, first failed rule and normalised payload."""
     return act.validate_actions(action_log(spark, root))
 
 
@@ -42,22 +45,27 @@ def action_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after the logged create actions."""
     return act.create_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def edit_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after the logged edit actions."""
     return act.edit_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def revert_property(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after the logged revert actions."""
     return act.revert_property(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def delete_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after the logged delete actions."""
     return act.delete_objects(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root)).edits
 
 
 def check_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Edit and delete actions with whether their target is visible now."""
     visible = rc.visible_keys(views.employee_mirror(spark, root), views.live_edits(spark, root), views.EMPLOYEE)
     return act.check_targets(action_log(spark, root), visible)
 
@@ -70,10 +78,12 @@ def objects_as_of(spark: SparkSession, root: str, as_of: dt.datetime = dt.dateti
 
 
 def editor_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Actions per editor, UTC day and outcome."""
     return act.editor_activity(apply_log(spark, root).outcomes)
 
 
 def approx_edit_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated daily distinct targets and editors of the action log."""
     return act.approx_edit_reach(action_log(spark, root))
 
 
@@ -118,4 +128,5 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
 
 
 def apply_action_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after applying the log in daily rounds."""
     return apply_rounds(spark, root)[0]

@@ -19,27 +19,33 @@ BRIDGE_TIME = dt.datetime(2026, 3, 3, tzinfo=UTC)
 
 
 def merge_edits(spark: SparkSession, root: str, synced_at=BRIDGE_TIME) -> DataFrame:
+    """The durable edits after a newer-wins merge of the live edits."""
     return ed.merge_edits(views.durable_edits(spark, root), views.live_edits(spark, root), synced_at)
 
 
 def sync_status(spark: SparkSession, root: str) -> DataFrame:
+    """Size and freshness of the durable edits."""
     return ed.sync_status(views.durable_edits(spark, root))
 
 
 def pending_edit_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Live edits the next bridge run would write, and why."""
     return ed.pending_sync(views.live_edits(spark, root), views.durable_edits(spark, root))
 
 
 def orphaned_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Durable non-created edits whose source key is gone."""
     return ed.orphaned_edits(views.base(spark, root), views.durable_edits(spark, root))
 
 
 def edit_audit(spark: SparkSession, root: str, synced_at=BRIDGE_TIME) -> DataFrame:
+    """Per key and column, what the next bridge merge changes in the durable edits."""
     before = views.durable_edits(spark, root)
     return ed.edit_audit(before, merge_edits(spark, root, synced_at))
 
 
 def overlay_gold_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose live view differs from the analytic view."""
     return ed.view_drift(views.employee_mirror(spark, root), views.live_edits(spark, root), views.durable_edits(spark, root))
 
 
@@ -58,16 +64,19 @@ def run_bridge(spark: SparkSession, root: str, out: str | None = None, synced_at
 
 
 def edit_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the bridge merge and report the durable table's sync status."""
     return ed.sync_status(run_bridge(spark, root))
 
 
 def run_purge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the live edits without merged rows that override nothing."""
     out = out or work_path(spark, "purge-edits")
     kept = ed.purge_edits(views.live_edits(spark, root), views.durable_edits(spark, root))
     return write_table(kept, f"{out}/employee_write")
 
 
 def purge_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits after the purge, read back."""
     return run_purge(spark, root)
 
 
@@ -80,6 +89,7 @@ def run_drop_all(spark: SparkSession, root: str, out: str | None = None) -> tupl
 
 
 def drop_all_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Empty both edit tables and return the analytic view, now the source itself."""
     _, durable = run_drop_all(spark, root)
     return rc.reconcile(views.base(spark, root), durable, EMPLOYEE)
 
@@ -91,6 +101,7 @@ def materialize(objects: DataFrame, path: str, columns=None, keys=("employee_id"
 
 
 def materialize_objects(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Write the analytic view and read it back."""
     view = views.reconcile(spark, root)
     return materialize(view, f"{work_path(spark, 'materialized')}/employee_gold", columns)
 
@@ -110,6 +121,7 @@ def refresh_view(stored: DataFrame, new_source: DataFrame, new_durable: DataFram
 
 
 def refresh_materialized(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a materialized view after the refresh batches and the bridge merge, for changed keys only."""
     out = work_path(spark, "materialized-refresh")
     stored = materialize(views.reconcile(spark, root), f"{out}/start")
     refresh = source_plans.refresh_batches(spark, root)

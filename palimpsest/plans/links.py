@@ -19,48 +19,59 @@ UTC = dt.timezone.utc
 
 
 def link_base(spark: SparkSession, root: str) -> DataFrame:
+    """The employee-project link source."""
     return scan(spark, root, "assignment_base")
 
 
 def link_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The link edit table."""
     return scan(spark, root, "assignment_write")
 
 
 def projects(spark: SparkSession, root: str) -> DataFrame:
+    """The project table."""
     return scan(spark, root, "project")
 
 
 def visible_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the live employee view."""
     return rc.visible_keys(views.employee_mirror(spark, root), views.live_edits(spark, root), EMPLOYEE)
 
 
 def reconcile_links(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled employee-project links."""
     return lk.reconcile_links(link_base(spark, root), link_edits(spark, root))
 
 
 def live_links(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled links whose both ends are visible."""
     return lk.live_links(reconcile_links(spark, root), visible_employees(spark, root), projects(spark, root))
 
 
 def traverse_links(spark: SparkSession, root: str) -> DataFrame:
+    """Live links with the employee name and the project name."""
     out = lk.traverse_links(reconcile_links(spark, root), views.overlay(spark, root), projects(spark, root), ["first_name"], ["project_name"])
     return out.select("employee_id", "first_name", "project_id", "project_name", "role")
 
 
 def check_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Employees with more than one live project, read as one-to-one violations."""
     return lk.check_cardinality(reconcile_links(spark, root))
 
 
 def check_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Link creations with the first end that is not visible."""
     return lk.check_endpoints(scan(spark, root, "assignment_actions"), visible_employees(spark, root), projects(spark, root))
 
 
 def link_actions(spark: SparkSession, root: str, log: DataFrame | None = None) -> act.ActionResult:
+    """Apply the link action log (or ``log``); returns link edits and outcomes."""
     log = scan(spark, root, "assignment_actions") if log is None else log
     return lk.apply_link_actions(log, link_base(spark, root), link_edits(spark, root), visible_employees(spark, root), projects(spark, root))
 
 
 def apply_link_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The link edits after the logged link actions."""
     return link_actions(spark, root).edits
 
 
@@ -70,6 +81,7 @@ def link_action_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_cascade(spark: SparkSession, root: str, out: str | None = None, editor: str = "cascade", at=dt.datetime(2026, 3, 3, tzinfo=UTC)) -> DataFrame:
+    """Write the link edits with the live links of deleted employees tombstoned."""
     out = out or work_path(spark, "cascade-delete")
     deleted = views.live_edits(spark, root).where(F.col("is_deleted"))
     new = lk.cascade_delete(deleted, reconcile_links(spark, root), link_edits(spark, root), editor, at)
@@ -77,10 +89,12 @@ def run_cascade(spark: SparkSession, root: str, out: str | None = None, editor:
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """The link edits after the cascade, read back."""
     return run_cascade(spark, root)
 
 
 def departments_visible(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled departments."""
     return views.departments(spark, root)
 
 
@@ -92,6 +106,7 @@ def traverse_fk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dangling_fk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Visible employees whose department link is missing or deleted."""
     emp = views.overlay(spark, root).where(F.col("department_id").isNotNull()).select("employee_id", "department_id")
     known = scan(spark, root, "department").select("department_id", F.lit(True).alias("in_base"))
     dw = scan(spark, root, "department_write").select("department_id", F.col("is_deleted").alias("tomb"))
@@ -128,6 +143,7 @@ def fk_link_edits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edit_fk_link(spark: SparkSession, root: str) -> DataFrame:
+    """Department links per visible employee after the logged link sets and reverts."""
     out = work_path(spark, "fk-link")
     edits = write_table(fk_link_edits(spark, root), f"{out}/employee_write")
     prov = rc.provenance(views.employee_mirror(spark, root), edits, EMPLOYEE)

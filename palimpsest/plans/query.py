@@ -12,10 +12,12 @@ DEFAULT_LOOKUP = ("emp-0000000042", "emp-0000000001", "EMP-0000000001", "emp-999
 
 
 def search_objects(spark: SparkSession, root: str, term: str = " KA ") -> DataFrame:
+    """Live employees matching a search term."""
     return q.search(views.overlay(spark, root), term)
 
 
 def list_objects(spark: SparkSession, root: str, term: str = "", limit: int = 200) -> DataFrame:
+    """A key-ordered page of live employees with provenance."""
     return q.list_objects(views.provenance(spark, root), term, limit)
 
 
@@ -29,4 +31,5 @@ def get_objects(spark: SparkSession, root: str, keys=None) -> DataFrame:
 
 
 def object_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Counters over every visible live employee."""
     return q.object_metrics(views.provenance(spark, root))

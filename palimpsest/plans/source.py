@@ -18,10 +18,12 @@ WATCHED = ("emp-0000000042",)
 
 
 def refresh_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The incoming refresh batches."""
     return scan(spark, root, "employee_refresh")
 
 
 def stamp_run(spark: SparkSession, root: str, run_id: str = "run-0001", run_ts=dt.datetime(2026, 3, 1, tzinfo=UTC)) -> DataFrame:
+    """The refresh rows stamped with one run id and load time."""
     return src.stamp_run(refresh_batches(spark, root), run_id, run_ts)
 
 
@@ -32,26 +34,31 @@ def _one_batch(spark: SparkSession, root: str, run_id: str | None) -> DataFrame:
 
 
 def upsert_source(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The source after a keyed upsert of one refresh batch (the earliest by default)."""
     return src.upsert_source(views.base(spark, root), _one_batch(spark, root, run_id))
 
 
 def append_source(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The source with one refresh batch appended (the earliest by default)."""
     return src.append_source(views.base(spark, root), _one_batch(spark, root, run_id))
 
 
 def run_summary(spark: SparkSession, root: str, run_id: str | None = None, watched_keys=WATCHED) -> DataFrame:
+    """A summary of one ingest run (the largest by default)."""
     base = views.base(spark, root)
     run_id = run_id or src.run_by_size(base, largest=True)
     return src.run_summary(base, run_id, list(watched_keys))
 
 
 def run_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The rows of one ingest run (the smallest by default)."""
     base = views.base(spark, root)
     run_id = run_id or src.run_by_size(base, largest=False)
     return src.run_rows(base, run_id)
 
 
 def duplicate_source_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Source keys found in more than one row."""
     return src.duplicate_source_keys(views.base(spark, root))
 
 
@@ -68,6 +75,7 @@ def run_refresh_job(spark: SparkSession, root: str, out: str | None = None, watc
 
 
 def source_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every refresh batch as a keyed upsert and summarise each batch."""
     return run_refresh_job(spark, root)[1]
 
 
@@ -80,6 +88,7 @@ def run_trickle_job(spark: SparkSession, root: str, out: str | None = None) -> t
 
 
 def source_trickle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append every refresh batch without key checks and return the new source."""
     return run_trickle_job(spark, root)[0]
 
 
@@ -89,10 +98,12 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Before-and-after rows of keys that the refresh batches change."""
     before = views.employee_mirror(spark, root)
     after = rc.mirror(refreshed_source(spark, root), EMPLOYEE)
     return src.change_feed(before, after)
 
 
 def masked_source_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Source updates hidden by a durable override or tombstone."""
     return src.masked_changes(source_change_feed(spark, root), views.durable_edits(spark, root))

@@ -10,8 +10,10 @@ HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
+    """Names of the jobs that have a statement."""
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
 def load(name: str) -> str:
+    """The statement of one job."""
     return (HERE / f"{name}.sql").read_text()

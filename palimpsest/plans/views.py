@@ -11,18 +11,22 @@ from palimpsest.spec import DEPARTMENT, EMPLOYEE
 
 
 def base(spark: SparkSession, root: str) -> DataFrame:
+    """The employee source."""
     return scan(spark, root, "employee_base")
 
 
 def live_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The live employee edits."""
     return scan(spark, root, "employee_write")
 
 
 def durable_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The durable employee edits."""
     return scan(spark, root, "employee_app_changes")
 
 
 def employee_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """The latest source row per employee."""
     return rc.mirror(base(spark, root), EMPLOYEE)
 
 
@@ -42,22 +46,27 @@ def overlay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Live employees with source values, overrides, flags and origin."""
     return rc.provenance(employee_mirror(spark, root), live_edits(spark, root), EMPLOYEE)
 
 
 def resolve_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved properties of every source/durable-edit pair, tombstones kept."""
     return rc.resolve_properties(base(spark, root), durable_edits(spark, root), EMPLOYEE)
 
 
 def hide_tombstones(spark: SparkSession, root: str) -> DataFrame:
+    """Source/durable-edit pairs without a tombstone, and which side each came from."""
     return rc.hide_tombstones(base(spark, root), durable_edits(spark, root), EMPLOYEE)
 
 
 def with_computed(spark: SparkSession, root: str) -> DataFrame:
+    """The computed high-risk flag of every analytic-view row."""
     return reconcile(spark, root).select("employee_id", "salary", "is_high_risk")
 
 
 def classify_origin(spark: SparkSession, root: str) -> DataFrame:
+    """The origin of each live employee."""
     return rc.classify_origin(employee_mirror(spark, root), live_edits(spark, root), EMPLOYEE)
 
 
@@ -82,10 +91,12 @@ def reconcile_patches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The latest source row per employee."""
     return employee_mirror(spark, root)
 
 
 def read_live_edits_table(spark: SparkSession, root: str) -> DataFrame:
+    """The live edits in their declared schema."""
     return read_live_edits(live_edits(spark, root), EMPLOYEE)
 
 

@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
+    """A session with the settings the operators are planned for."""
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():

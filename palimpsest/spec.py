@@ -38,6 +38,7 @@ LINEAGE = (("_etl_run_id", "string"), ("_etl_ts", "timestamp"))
 
 
 def spark_type(name: str) -> T.DataType:
+    """The Spark type of a property type name."""
     if name not in _TYPES:
         raise ValueError(f"unknown property type {name!r}")
     return _TYPES[name]
