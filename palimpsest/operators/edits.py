@@ -142,8 +142,8 @@ def edit_audit(before: DataFrame, after: DataFrame, spec: ObjectType = EMPLOYEE)
 def view_drift(mirror_rows: DataFrame, live: DataFrame, durable: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
     """Keys whose live view differs from the analytic view, and in which properties."""
     keys = list(spec.keys)
-    lv = reconcile(mirror_rows, live, spec, computed=False)
-    an = reconcile(mirror_rows, durable, spec, computed=False)
+    lv = reconcile(mirror_rows, live, spec, computed=False, unique_source=True)
+    an = reconcile(mirror_rows, durable, spec, computed=False, unique_source=True)
     j = join_pairs(lv, an, keys, spec.stored, spec.stored)
     both = F.col("s__present").isNotNull() & F.col("e__present").isNotNull()
     names = F.array(*[F.when(both & ~F.col("s__" + p).eqNullSafe(F.col("e__" + p)), F.lit(p)) for p in spec.stored])

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from palimpsest.spec import ObjectType
 
 S, E = "s__", "e__"
+# Join plan for a source side of raw rows, where one key may hold many rows.
+RAW_SOURCE = "full_outer_split"
 
 
 def _side(df: DataFrame, prefix: str, cols: list[str], marker: str) -> DataFrame:
@@ -43,7 +45,18 @@ def join_pairs(
     s = _side(source, S, list(keys) + [c for c in source_cols if c not in keys], "present")
     e = _side(edits, E, list(keys) + [c for c in edit_cols if c not in keys], "present")
     cond = reduce(lambda a, b: a & b, [s[S + k] == e[E + k] for k in keys])
-    j = s.join(e, cond, how)
+    if how == "full_outer_split":
+        # FULL OUTER as (source LEFT edits) + (edits without a source row):
+        # adaptive execution can split a skewed source partition of a left
+        # join, which it never does for a full outer join, and the edit-only
+        # side probes distinct source keys, where a hot key is one row.
+        matched = s.join(e, cond, "left")
+        src_keys = source.select(*[F.col(k).alias("k__" + k) for k in keys]).distinct()
+        only_cond = reduce(lambda a, b: a & b, [e[E + k] == src_keys["k__" + k] for k in keys])
+        only = e.join(src_keys, only_cond, "left_anti")
+        j = matched.unionByName(only, allowMissingColumns=True)
+    else:
+        j = s.join(e, cond, how)
     key_cols = [F.coalesce(F.col(S + k), F.col(E + k)).alias(k) for k in keys]
     return j.select(*key_cols, "*")
 
@@ -79,13 +92,13 @@ def with_computed(objects: DataFrame, spec: ObjectType) -> DataFrame:
 
 def resolve_properties(source: DataFrame, edits: DataFrame, spec: ObjectType) -> DataFrame:
     """Per pair, the edit value when not null, else the source value; tombstones kept."""
-    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored)
+    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored, RAW_SOURCE)
     return j.select(*spec.keys, *[resolved(p) for p in spec.stored])
 
 
 def hide_tombstones(source: DataFrame, edits: DataFrame, spec: ObjectType) -> DataFrame:
     """Pairs without a tombstone, with which side each came from."""
-    j = join_pairs(source, edits, list(spec.keys), [], ["is_deleted"])
+    j = join_pairs(source, edits, list(spec.keys), [], ["is_deleted"], RAW_SOURCE)
     return j.where(not_tombstoned()).select(
         *spec.keys,
         F.coalesce(F.col(S + "present"), F.lit(False)).alias("in_source"),
@@ -93,13 +106,18 @@ def hide_tombstones(source: DataFrame, edits: DataFrame, spec: ObjectType) -> Da
     )
 
 
-def reconcile(source: DataFrame, edits: DataFrame, spec: ObjectType, computed: bool = True) -> DataFrame:
+def reconcile(source: DataFrame, edits: DataFrame, spec: ObjectType, computed: bool = True, unique_source: bool = False) -> DataFrame:
     """The analytic view: source FULL OUTER edits, tombstones hidden, edits win.
 
     Each source row gives its own object row, so repeated source keys give
     repeated objects; call :func:`latest_rows` first for one row per key.
+    Raw source rows may pile up under one key, so the match is planned as a
+    left join plus edit-only rows (see :func:`join_pairs`); with
+    ``unique_source`` (one row per key, as in the mirror) it is one full
+    outer join.
     """
-    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted"])
+    how = "full_outer" if unique_source else RAW_SOURCE
+    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted"], how)
     out = j.where(not_tombstoned()).select(*spec.keys, *[resolved(p) for p in spec.stored])
     return with_computed(out, spec) if computed else out
 
@@ -141,7 +159,7 @@ def reconcile_with_policy(source: DataFrame, edits: DataFrame, spec: ObjectType,
     no source row. ``policies`` overrides the spec's policy per property.
     """
     policies = policies or {}
-    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted"])
+    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted"], RAW_SOURCE)
     cols = [resolved(p.name, policies.get(p.name, p.policy)) for p in spec.properties]
     return with_computed(j.where(not_tombstoned()).select(*spec.keys, *cols), spec)
 
@@ -156,7 +174,7 @@ def reconcile_patches(source: DataFrame, edits: DataFrame, spec: ObjectType, pat
     """
     if patch_col not in edits.columns:
         return reconcile(source, edits, spec)
-    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted", patch_col])
+    j = join_pairs(source, edits, list(spec.keys), spec.stored, spec.stored + ["is_deleted", patch_col], RAW_SOURCE)
     nulls = F.coalesce(F.col(E + patch_col), F.array().cast("array<string>"))
     cols = [
         F.when(F.array_contains(nulls, p), F.lit(None).cast(spec.prop(p).dtype))
@@ -189,7 +207,7 @@ def mirror(source: DataFrame, spec: ObjectType) -> DataFrame:
 
 def overlay(mirror_rows: DataFrame, live_edits: DataFrame, spec: ObjectType) -> DataFrame:
     """The live view: mirror FULL OUTER live edits, tombstones hidden, no computed columns."""
-    return reconcile(mirror_rows, live_edits, spec, computed=False)
+    return reconcile(mirror_rows, live_edits, spec, computed=False, unique_source=True)
 
 
 def provenance(mirror_rows: DataFrame, live_edits: DataFrame, spec: ObjectType) -> DataFrame:

@@ -50,5 +50,7 @@ def test_bucketed_tables_reconcile_without_exchange(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{name}.parquet").select(*cols).write.insertInto(f"bucketed_test.{name}", overwrite=True)
     df = rc.reconcile(spark.table("bucketed_test.employee_base"), spark.table("bucketed_test.employee_app_changes"), EMPLOYEE)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in text
+    import re
+
+    assert not re.search(r"(?<!Broadcast)Exchange ", text), text
     assert df.count() == views.reconcile(spark, sf001).count()
