@@ -1,5 +1,7 @@
 """Source jobs on small rows built here: rejection, idempotence, reruns."""
 
+# Every name, address and value below is made up for the tests.
+
 import datetime as dt
 from decimal import Decimal
 

@@ -1,5 +1,7 @@
 """Rules that are easy to get wrong, on small rows built here."""
 
+# Every name, address and value below is made up for the tests.
+
 import datetime as dt
 from decimal import Decimal
 
