@@ -103,14 +103,16 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
     # only its own day's partition of the validated log.
     if not finished(spark, f"{out}/validated"):
         validated = act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
-        validated.write.mode("overwrite").partitionBy("day").parquet(f"{out}/validated")
+        validated.write.mode("errorifexists").partitionBy("day").parquet(f"{out}/validated")
     log = spark.read.parquet(f"{out}/validated")
     days = [r[0] for r in log.select("day").distinct().orderBy("day").collect()]
     if not finished(spark, f"{out}/source_keys"):
         write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
     source_keys = spark.read.parquet(f"{out}/source_keys")
     # Hot keys are judged once, by their share of the whole log.
-    hot = F.broadcast(write_table(skew.hot_keys(log.select("employee_id"), ["employee_id"]), f"{out}/hot_keys"))
+    if not finished(spark, f"{out}/hot_keys"):
+        write_table(skew.hot_keys(log.select("employee_id"), ["employee_id"]), f"{out}/hot_keys")
+    hot = F.broadcast(spark.read.parquet(f"{out}/hot_keys"))
     edits = views.live_edits(spark, root)
     folders = []
     for day in days:

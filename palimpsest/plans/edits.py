@@ -95,7 +95,11 @@ def drop_all_edits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize(objects: DataFrame, path: str, columns=None, keys=("employee_id",)) -> DataFrame:
-    """Write the chosen columns of a view to ``path``, replacing it; the key is always kept."""
+    """Write the chosen columns of a view to the new location ``path``; the key is always kept.
+
+    Each materialization gets its own location; an existing one is never
+    replaced, and readers move to the new location when it is written.
+    """
     cols = list(keys) + [c for c in (columns or objects.columns) if c not in keys]
     return write_table(objects.select(*cols), path)
 

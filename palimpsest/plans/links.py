@@ -188,7 +188,7 @@ def apply_edit_batch(
     if summary.first()["accepted"]:
         write_table(emp.edits, f"{out}/employee_write")
         write_table(lnk.edits, f"{out}/assignment_write")
-        summary.write.mode("overwrite").parquet(f"{out}/_committed")
+        summary.write.mode("errorifexists").parquet(f"{out}/_committed")
     return summary
 
 

@@ -112,19 +112,21 @@ def departments(spark: SparkSession, root: str) -> DataFrame:
     return j.where(rc.not_tombstoned()).select("department_id", *[rc.resolved(p) for p in DEPARTMENT.stored], rc.origin())
 
 
-def define_tables(spark: SparkSession, root: str, namespace: str = "editable", location: str | None = None) -> DataFrame:
+def define_tables(spark: SparkSession, root: str, namespace: str | None = None, location: str | None = None) -> DataFrame:
     """Define the employee tables and views in the catalog, load them, and read the analytic view.
 
-    The tables are created if missing under ``location`` (a new folder under
-    the checkpoint root by default) and loaded from ``root``; the result is
-    the analytic view read back through the catalog.
+    The tables are created in a new namespace (``editable_<id>`` by
+    default) under ``location`` (a new folder under the checkpoint root by
+    default) and loaded from ``root``; the result is the analytic view read
+    back through the catalog. Nothing that existed before is overwritten.
     """
     from palimpsest.session import work_path
     from palimpsest.sources.tables import define_tables as define
 
     location = location or work_path(spark, "catalog")
+    namespace = namespace or "editable_" + location.rsplit("-", 1)[-1]
     define(spark, EMPLOYEE, namespace, location)
     for name in ("employee_base", "employee_write", "employee_app_changes"):
         cols = spark.table(f"`{namespace}`.`{name}`").columns
-        scan(spark, root, name).select(*cols).write.insertInto(f"`{namespace}`.`{name}`", overwrite=True)
+        scan(spark, root, name).select(*cols).write.insertInto(f"`{namespace}`.`{name}`")
     return spark.table(f"`{namespace}`.`employee_gold`")

@@ -96,6 +96,10 @@ def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, locatio
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a new ``path`` and read it back.
+
+    An existing path is never replaced: the write fails instead, so no
+    table a caller named is removed.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
