@@ -27,7 +27,7 @@ PACK_BYTES = 8 << 20
 #: A document is kept up to this quantile of the perplexity of trusted documents of its language ...
 QUANTILE = 0.99
 #: ... times this margin, so that the quantile itself costs no trusted text.
-MARGIN = 1.25
+MARGIN = 2.4
 
 
 def byte_grams(block: Block, order: int = ORDER) -> np.ndarray:
