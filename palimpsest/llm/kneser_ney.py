@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palimpsest.llm import bloom
 from palimpsest.llm.grams import Block, text_blocks
+from palimpsest.llm.labelled import with_ids
 from palimpsest.session import checkpoint_root
 
 ORDER = 4
@@ -152,15 +152,7 @@ def quality_by_perplexity(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-    table = bloom.build(ids)
-
-    def likely(batches):
-        for batch in batches:
-            found = bloom.may_hold(table, np.asarray(batch.column(0).fill_null(0), np.int64))
-            yield batch.filter(pa.array(found))
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    trusted = rows.dropna().mapInArrow(likely, "doc_id long, text string").join(ids, "doc_id", "left_semi")
+    trusted = with_ids(docs, ids)
     scored = perplexities(docs, trusted).checkpoint()
     limits = scored.join(ids, "doc_id", "left_semi").cube("lang").agg(
         F.percentile_approx("perplexity", QUANTILE, 10_000).alias("threshold"), F.grouping("lang").alias("all")
