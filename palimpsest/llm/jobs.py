@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from palimpsest.llm import contamination, kneser_ney, repetition, shingle_join
-from palimpsest.session import checkpoint_root
+from palimpsest.llm import byte_bpe, contamination, kneser_ney, repetition, secrets, shingle_join, site_style, substring_dedup, toxicity, warc
+from palimpsest.session import checkpoint_root, work_path
 from palimpsest.sources.tables import scan
 
 
@@ -31,3 +32,48 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count of each document and the smallest document it is linked with."""
     return shingle_join.near_duplicates(scan(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of those the fixed patterns find, and all spans."""
+    found = secrets.find_secrets(scan(spark, root, "documents"))
+    fixed = F.filter("found", lambda s: s.kind != "tagged")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page and its length in code points."""
+    out = site_style.main_texts(scan(spark, root, "pages"))
+    return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read the archive back and describe each record."""
+    folder = work_path(spark, "pages-warc")
+    records = warc.read_archive(warc.write_archive(scan(spark, root, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that an earlier document holds too, and a digest of the rest."""
+    out = substring_dedup.remove_repeats(scan(spark, root, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from two thirds of the labels; the other third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    checkpoint_root(spark)
+    out = toxicity.score_texts(scan(spark, root, "documents"), scan(spark, root, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return out.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted, "words")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of what they decode to."""
+    return byte_bpe.token_digests(scan(spark, root, "documents"), byte_bpe.read_ranks())
