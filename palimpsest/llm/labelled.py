@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from palimpsest.llm import bloom
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` of the documents in ``ids``, with its further columns.
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text`` of all documents whose ``doc_id`` is in ``ids`` and of few others; and all the rest.
 
-    A fixed-size Bloom filter leaves out most other documents before the join.
+    A fixed-size Bloom filter does it, so that a join with ``ids`` moves few
+    texts. Rows without an id are in the rest.
     """
-    ids = ids.withColumn("doc_id", F.col("doc_id").cast("long")).dropna(subset=["doc_id"])
-    table = bloom.build(ids.select("doc_id").distinct())
+    table = bloom.build(ids.select(F.col("doc_id").cast("long")).dropna().distinct())
+
+    def part(inside: bool) -> DataFrame:
+        def choose(batches):
+            for batch in batches:
+                held = np.asarray(batch.column(0).is_valid()) & bloom.may_hold(table, np.asarray(batch.column(0).fill_null(0), np.int64))
+                yield batch.filter(pa.array(held == inside))
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, "doc_id long, text string")
 
-    def likely(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(bloom.may_hold(table, np.asarray(batch.column(0), np.int64))))
+    return part(True), part(False)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    return rows.mapInArrow(likely, "doc_id long, text string").join(ids, "doc_id")
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` of the documents in ``ids``, with its further columns."""
+    return split_by_ids(docs, ids)[0].dropna().join(ids.withColumn("doc_id", F.col("doc_id").cast("long")), "doc_id")

@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
 A document is its set of distinct five-word shingles. Documents with equal
-sets are folded into one first. For any pair that reaches the similarity
+sets are compared as one. For any pair that reaches the similarity
 threshold, and under *any* fixed order of the shingles, the leading parts
 ("prefixes") of the two sets share a shingle. Candidates are found by one
 order and must also share prefix shingles under further, independent orders
@@ -19,12 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.llm.components import connected_components
 from palimpsest.llm.grams import mix, text_blocks, windows, words
-from palimpsest.session import checkpoint_root
+from palimpsest.llm.labelled import split_by_ids
+from palimpsest.session import work_path
+from palimpsest.sources.tables import write_table
 
 WORDS = 5
 PERCENT = 80
@@ -112,7 +114,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             sets = zip(_sets(batch.column(2), size), _sets(batch.column(3), size), strict=True)
             yield batch.select([0, 1]).filter(pa.array([alike(x, y) for x, y in sets], pa.bool_()))
 
-    text = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset=["id"])
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    text = split_by_ids(docs, ids)[0]
     joined = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -126,26 +129,39 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     links with nothing. A row without ``doc_id`` gets a null component. Rows
     that repeat a ``doc_id`` come back as often as they are given.
     """
-    checkpoint_root(docs.sparkSession)
-    sketch = sketches(docs, size, percent).checkpoint()
+    spark = docs.sparkSession
+    sketch = write_table(sketches(docs, size, percent), work_path(spark, "shingle-sketches"))
     used = sketch.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    folded = used.groupBy("same").agg(F.min("doc_id").alias("id"), F.min_by("prefix", "doc_id").alias("prefix"))
-    held = folded.select("id", F.explode("prefix").alias("code"))
-    ends = held.groupBy("code").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = held.join(ends, "code").select("code", "id", "low").checkpoint()
-
-    tried = shared.where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    links = _verify(tried, docs, size, percent).checkpoint()
+    same = used.groupBy("same").agg(F.min("doc_id").alias("b")).join(used.select("same", F.col("doc_id").alias("a")), "same").where("a > b").select("a", "b").distinct()
+
+    # The first order puts common shingles last, so few documents share one here.
+    holders = Window.partitionBy("code")
+    held = used.select(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).alias("a"), F.explode("prefix").alias("code"))
+    held = held.select("code", "a", F.min("a").over(holders).alias("b"), F.max("a.id").over(holders).alias("last"))
+    shared = write_table(held.where("b.id < last").select("code", "a", "b"), work_path(spark, "shared-shingles"))
+    shared = shared.join(same, shared.a.id == same.a, "left_anti")
+
+    codes = shared.groupBy("a.id").agg(F.collect_set("code").alias("codes"))
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Pairs near enough in size whose prefixes share as many shingles as similar sets must."""
+        pairs = pairs.where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").distinct()
+        pairs = pairs.join(codes.toDF("x", "of_a"), F.col("a.id") == F.col("x")).join(codes.toDF("y", "of_b"), F.col("b.id") == F.col("y"))
+        common = f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}"
+        least = f"{common} - ({percent} * greatest(a.n, b.n) + 99) div 100 + 1"
+        return pairs.where(f"size(array_intersect(of_a, of_b)) >= {least}").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+    tried = write_table(likely(shared.where("a.id > b.id").select("a", "b")), work_path(spark, "shingle-pairs"))
+    links = write_table(_verify(tried, docs, size, percent).unionByName(same), work_path(spark, "shingle-links"))
     label = connected_components(links)
 
-    settled = shared.join(label, shared.id == label.node, "left").select("code", "id", F.coalesce("component", "id").alias("c"))
+    settled = shared.join(label, shared.a.id == label.node, "left").select("code", "a", F.coalesce("component", "a.id").alias("c"))
     open_ = settled.groupBy("code").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 < c1").select("code")
     left = settled.join(open_, "code")
-    rest = left.alias("x").join(left.alias("y"), "code").where("x.id > y.id AND x.c <> y.c")
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = _verify(rest, docs, size, percent)
+    rest = left.select("code", "a", "c").join(left.select("code", F.col("a").alias("b"), F.col("c").alias("d")), "code")
+    rest = likely(rest.where("a.id > b.id AND c <> d").select("a", "b")).join(tried, ["a", "b"], "left_anti")
+    rest = write_table(rest, work_path(spark, "shingle-pairs"))
 
-    members = used.select("doc_id", "same").join(folded.select("same", "id"), "same").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    final = connected_components(links.unionByName(more).unionByName(members))
+    final = connected_components(links.unionByName(_verify(rest, docs, size, percent)))
     out = sketch.select("doc_id", "n_shingles").join(final, F.col("doc_id") == F.col("node"), "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.llm.grams import Block, mix, text_blocks
-from palimpsest.session import checkpoint_root
+from palimpsest.llm.labelled import split_by_ids
+from palimpsest.session import work_path
+from palimpsest.sources.tables import write_table
 
 SIZE = 50
 GRAM = 16
 #: Bytes of text whose suffixes make one bucket, on average.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 5 << 20
 #: Documents read for the splitters, which decide balance only.
 SAMPLE = 2000
 
@@ -79,17 +81,19 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _pack(ids: np.ndarray, places: np.ndarray, n: np.ndarray, lead: np.ndarray, data: np.ndarray) -> bytes:
+    """Stretches as one compressed string; numbers go byte by byte, their high bytes being equal."""
+    numbers = np.stack((np.diff(ids, prepend=0), places)).astype("<i8").view("u1").reshape(2, -1, 8).transpose(0, 2, 1)
     head = np.array([len(ids)], "<i8").tobytes()
-    parts = [np.diff(ids, prepend=0).astype("<i8"), places.astype("<i8"), n.astype("u1"), lead.astype("u1"), data]
-    return zstandard.compress(head + b"".join(p.tobytes() for p in parts), 3)
+    return zstandard.compress(head + numbers.tobytes() + n.astype("u1").tobytes() + lead.astype("u1").tobytes() + data.tobytes(), 9)
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, ...]:
     raw = zstandard.decompress(blob)
     k = int(np.frombuffer(raw, "<i8", 1)[0])
-    ids, places = np.cumsum(np.frombuffer(raw, "<i8", k, 8)), np.frombuffer(raw, "<i8", k, 8 + 8 * k)
+    numbers = np.frombuffer(raw, "u1", 16 * k, 8).reshape(2, 8, k).transpose(0, 2, 1)
+    steps, places = np.ascontiguousarray(numbers).view("<i8")[..., 0]
     n, lead = (np.frombuffer(raw, "u1", k, 8 + (16 + i) * k).astype(np.int64) for i in (0, 1))
-    return ids, places, n, lead, np.frombuffer(raw, "u1", offset=8 + 18 * k)
+    return np.cumsum(steps), places, n, lead, np.frombuffer(raw, "u1", offset=8 + 18 * k)
 
 
 def multikey_groups(group: np.ndarray, word, words: int) -> np.ndarray:
@@ -175,7 +179,6 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     its bytes and takes none from others. Rows that share an id are taken to
     hold the same text.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     used = docs.dropna()
     total = used.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -184,7 +187,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     def deal(batches):
         for batch in batches:
             owners = np.asarray(batch.column(0), np.int64)
-            for block in text_blocks(batch.column(1), 2 << 20):
+            for block in text_blocks(batch.column(1), 4 << 20):
                 s = stretches(block, size)
                 if not len(s["at"]):
                     continue
@@ -204,7 +207,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return pd.DataFrame(dict(zip(("doc_id", "start", "end"), found, strict=True)))
 
     spans = used.mapInArrow(deal, "bucket long, blob binary").groupBy("bucket").applyInPandas(match, "doc_id long, start long, end long")
-    spans = spans.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = write_table(spans, work_path(docs.sparkSession, "repeated-spans"))
 
     def cut(batches):
         for batch in batches:
@@ -223,5 +227,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])], names)
 
     names = ["doc_id", "text", "data", "n_bytes", "n_removed", "n_spans"]
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, text string, data binary, n_bytes long, n_removed long, n_spans long")
+    touched, whole = split_by_ids(docs, spans)
+    rows = touched.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    rows = rows.unionByName(whole.withColumn("spans", F.lit(None).cast(rows.schema["spans"].dataType)))
+    return rows.mapInArrow(cut, "doc_id long, text string, data binary, n_bytes long, n_removed long, n_spans long")
 

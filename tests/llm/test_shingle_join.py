@@ -56,8 +56,8 @@ def test_components_equal_brute_force(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (7, "a b")], schema)
-    got = sorted(near_duplicates(docs).collect(), key=str)
-    assert [(r.doc_id, r.component_id) for r in got] == [(None, None), (1, 1), (1, 1), (7, 1)] or len(got) == 4
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(1, 1, 1), (1, 1, 1), (7, 1, 1), (None, 1, None)]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
