@@ -17,7 +17,7 @@ MONEY_MAX = "9999999999.99"
 def money_text_ok(raw: Column) -> Column:
     """True when ``raw`` reads as a number from 0 to 9,999,999,999.99."""
     t = strip_ws(raw)
-    wide = t.try_cast("decimal(38,10)")
+    wide = t.try_cast("decimal(38,28)")
     # A leading minus on a non-zero mantissa is negative even below the
     # parse scale, so check the sign on the text itself.
     negative = t.startswith("-") & t.rlike(r"^-[0-9.]*[1-9]")
@@ -33,7 +33,7 @@ def money_text_ok(raw: Column) -> Column:
 def parse_money(raw: Column) -> Column:
     """The value of money text rounded half-up to cents, as decimal(12,2)."""
     t = strip_ws(raw)
-    return F.round(t.try_cast("decimal(38,10)"), 2).cast("decimal(12,2)")
+    return F.round(t.try_cast("decimal(38,28)"), 2).cast("decimal(12,2)")
 
 
 def iso_date_ok(raw: Column) -> Column:

@@ -28,11 +28,6 @@ def like_pattern(term: str) -> str:
     return "%" + t.replace("\\", "\\\\") + "%"
 
 
-def contains_term(c: Column, pattern: str) -> Column:
-    """``c`` matches a pattern from :func:`like_pattern`, ignoring case; null never matches."""
-    return F.coalesce(F.lower(c).like(pattern), F.lit(False))
-
-
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """Render a value as text: decimals with their scale, dates as YYYY-MM-DD,
     booleans as true/false; null stays null."""

@@ -125,32 +125,18 @@ def reconcile(source: DataFrame, edits: DataFrame, spec: ObjectType, computed: b
 def reconcile_split(source: DataFrame, edits: DataFrame, spec: ObjectType, computed: bool = True) -> DataFrame:
     """The analytic view with untouched source rows passed straight through.
 
-    Source rows whose key has no edit row are neither shuffled nor joined:
-    an anti join against the broadcast edit keys passes them through, and
-    only the source rows of edited keys are reconciled. The rows equal
-    :func:`reconcile`; the price is a second scan of the source. Use it
-    through :func:`reconcile_small_edits`, which checks the broadcast size.
+    Only the source rows of edited keys are reconciled. The rows equal
+    :func:`reconcile`; the price is a second scan of the source. Spark picks
+    the joins with the edit keys from measured sizes.
     """
     keys = list(spec.keys)
-    edited = F.broadcast(edits.select(*keys).distinct())
+    edited = edits.select(*keys).distinct()
     untouched = source.join(edited, keys, "left_anti").select(*keys, *spec.stored)
     touched = source.join(edited, keys, "left_semi")
     out = untouched.unionByName(reconcile(touched, edits, spec, computed=False))
     return with_computed(out, spec) if computed else out
 
 
-def reconcile_small_edits(source: DataFrame, edits: DataFrame, spec: ObjectType, max_edit_keys: int = 2_000_000) -> DataFrame:
-    """Reconcile by :func:`reconcile_split` when the edits have at most
-    ``max_edit_keys`` distinct keys, else by the full outer join.
-
-    The count is the size check that bounds what is broadcast.
-    """
-    n = edits.select(*spec.keys).distinct().limit(max_edit_keys + 1).count()
-    if n <= max_edit_keys:
-        return reconcile_split(source, edits, spec)
-    return reconcile(source, edits, spec)
-
-
 def reconcile_with_policy(source: DataFrame, edits: DataFrame, spec: ObjectType, policies: dict | None = None) -> DataFrame:
     """Reconcile with per-property precedence.
 

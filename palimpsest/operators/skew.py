@@ -11,18 +11,22 @@ independent of adaptive-execution settings.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARE = 1 / 2000
 DEFAULT_BUCKETS = 64
+# A key with fewer rows is no burden to one task, whatever its share.
+LEAST_ROWS = 1000
 SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``df`` (at most ``1/share`` rows)."""
+    """Keys holding at least ``share`` of the rows of ``df``, and ``LEAST_ROWS`` (at most ``1/share`` keys)."""
     total = df.count()
-    floor = max(1, int(total * share))
+    floor = max(LEAST_ROWS, math.ceil(total * share))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return counts.where(F.col("__n") >= floor).select(*keys).withColumn("__hot", F.lit(True))
 

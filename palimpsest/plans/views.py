@@ -35,9 +35,9 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     return rc.reconcile(base(spark, root), durable_edits(spark, root), EMPLOYEE)
 
 
-def reconcile_small_edits(spark: SparkSession, root: str, max_edit_keys: int = 2_000_000) -> DataFrame:
+def reconcile_small_edits(spark: SparkSession, root: str) -> DataFrame:
     """The analytic view, passing unedited source rows through when the edits are few."""
-    return rc.reconcile_small_edits(base(spark, root), durable_edits(spark, root), EMPLOYEE, max_edit_keys)
+    return rc.reconcile_split(base(spark, root), durable_edits(spark, root), EMPLOYEE)
 
 
 def overlay(spark: SparkSession, root: str) -> DataFrame:

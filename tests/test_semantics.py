@@ -131,3 +131,12 @@ def test_define_tables_is_idempotent(spark, tmp_path):
     second = define_tables(spark, EMPLOYEE, "editable_test", str(tmp_path))
     assert first == second == ["employee_app_changes", "employee_base", "employee_gold", "employee_overlay", "employee_write"]
     assert spark.table("editable_test.employee_gold").columns == EMPLOYEE.view_columns()
+
+
+def test_money_is_judged_before_rounding(spark):
+    from palimpsest.functions.parse import money_text_ok, parse_money
+
+    rows = [("9999999999.99000000000001", False, None), ("9999999999.99", True, "9999999999.99"), ("0.00499999999999", True, "0.00"), ("0.005", True, "0.01")]
+    df = spark.createDataFrame([(t,) for t, _, _ in rows], "t string")
+    got = {r.t: (r.ok, str(r.v) if r.ok else None) for r in df.select("t", money_text_ok(F.col("t")).alias("ok"), parse_money(F.col("t")).alias("v")).collect()}
+    assert got == {t: (ok, v) for t, ok, v in rows}
