@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.llm.components import connected_components
@@ -31,7 +31,7 @@ from palimpsest.sources.tables import write_table
 WORDS = 5
 PERCENT = 80
 #: A shingle held by one document in so many, somewhere, comes late in the first order.
-COMMON_SHARE = 256
+COMMON_SHARE = 2048
 #: Most shingles to put last. The order decides speed only: any order finds every pair.
 COMMON_MOST = 100_000
 #: Multipliers that define the further orders.
@@ -51,7 +51,7 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, size: int = WORDS) -> np.ndarray:
-    """Shingles held by at least one document in ``COMMON_SHARE``, counted over all documents.
+    """Shingles held by at least one document in ``COMMON_SHARE``, counted over all documents, the rarest first.
 
     A shingle that common overall is that common in some batch, so batches
     report only those; their counts are then added up.
@@ -66,12 +66,15 @@ def common_shingles(docs: DataFrame, size: int = WORDS) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "code").limit(COMMON_MOST).select("code").toArrow().column(0)
-    return np.sort(np.asarray(top, np.int64).view(np.uint64))
+    return np.asarray(top, np.int64).view(np.uint64)[::-1]
 
 
 def sketches(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets) and ``prefix`` of every document."""
     common = common_shingles(docs, size)
+    by_code = np.argsort(common)
+    codes = np.append(common[by_code], np.uint64(2**64 - 1))
+    place = np.append(by_code, len(common))
 
     def sketch(batches):
         for batch in batches:
@@ -79,9 +82,11 @@ def sketches(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> Data
             for held in _sets(batch.column(1), size):
                 counts.append(len(held))
                 marks.append(xxhash.xxh3_128_digest(held.tobytes()))
-                late = np.isin(held, common, assume_unique=True)
+                at = np.searchsorted(codes, held)
+                late = codes[at] == held
                 keep = prefix_size(len(held), percent) if len(held) else 0
-                prefixes.append(np.concatenate((held[~late][:keep], held[late]))[:keep].view(np.int64))
+                last = held[late][np.argsort(place[at[late]])]
+                prefixes.append(np.concatenate((held[~late][:keep], last))[:keep].view(np.int64))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, prefixes)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes]))
             )
@@ -141,25 +146,26 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     shared = write_table(held.where("b.id < last").select("code", "a", "b"), work_path(spark, "shared-shingles"))
     shared = shared.join(same, shared.a.id == same.a, "left_anti")
 
-    codes = shared.groupBy("a.id").agg(F.collect_set("code").alias("codes"))
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs near enough in size whose prefixes share as many shingles as similar sets must."""
-        pairs = pairs.where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").distinct()
-        pairs = pairs.join(codes.toDF("x", "of_a"), F.col("a.id") == F.col("x")).join(codes.toDF("y", "of_b"), F.col("b.id") == F.col("y"))
+    def likely(pairs: DataFrame, shared_codes: Column) -> DataFrame:
+        """Pairs whose prefixes share as many shingles as those of similar sets must."""
         common = f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}"
-        least = f"{common} - ({percent} * greatest(a.n, b.n) + 99) div 100 + 1"
-        return pairs.where(f"size(array_intersect(of_a, of_b)) >= {least}").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        least = F.expr(f"{common} - ({percent} * greatest(a.n, b.n) + 99) div 100 + 1")
+        return pairs.where(shared_codes >= least).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
-    tried = write_table(likely(shared.where("a.id > b.id").select("a", "b")), work_path(spark, "shingle-pairs"))
+    near_in_size = f"a.id > b.id AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+    codes = shared.groupBy("a.id").agg(F.collect_set("code").alias("codes"))
+    first = shared.where(near_in_size).select("a", "b").distinct()
+    first = first.join(codes.toDF("x", "of_a"), F.col("a.id") == F.col("x")).join(codes.toDF("y", "of_b"), F.col("b.id") == F.col("y"))
+    tried = write_table(likely(first, F.size(F.array_intersect("of_a", "of_b"))), work_path(spark, "shingle-pairs"))
     links = write_table(_verify(tried, docs, size, percent).unionByName(same), work_path(spark, "shingle-links"))
     label = connected_components(links)
 
+    # Every shingle that documents of two components share is open, so counting rows per pair counts all they share.
     settled = shared.join(label, shared.a.id == label.node, "left").select("code", "a", F.coalesce("component", "a.id").alias("c"))
-    open_ = settled.groupBy("code").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 < c1").select("code")
-    left = settled.join(open_, "code")
+    left = settled.select("*", F.min("c").over(holders).alias("c0"), F.max("c").over(holders).alias("c1")).where("c0 < c1")
     rest = left.select("code", "a", "c").join(left.select("code", F.col("a").alias("b"), F.col("c").alias("d")), "code")
-    rest = likely(rest.where("a.id > b.id AND c <> d").select("a", "b")).join(tried, ["a", "b"], "left_anti")
+    rest = rest.where(f"c <> d AND {near_in_size}").groupBy("a", "b").count()
+    rest = likely(rest, F.col("count")).join(tried, ["a", "b"], "left_anti")
     rest = write_table(rest, work_path(spark, "shingle-pairs"))
 
     final = connected_components(links.unionByName(_verify(rest, docs, size, percent)))
