@@ -41,7 +41,7 @@ def rejected_batches(refresh: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFra
 def refresh_source(base: DataFrame, refresh: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
     """Upsert every batch of ``refresh`` in (_etl_ts, _etl_run_id) order.
 
-    Rows with a null key are quarantined; a batch with a repeated key is
+    Rows with a null key are left out; a batch with a repeated key is
     rejected whole. Matched keys give way to the row of the last batch that
     holds them; unmatched keys are inserted; nothing else is removed.
     """
@@ -85,18 +85,22 @@ def batch_summary(source: DataFrame, refresh: DataFrame, watched_keys, spec: Obj
     )
 
 
-def trickle_source(base: DataFrame, refresh: DataFrame, spec: ObjectType = EMPLOYEE) -> tuple[DataFrame, DataFrame]:
-    """Append batches with no key check, skipping batches already landed.
+def trickle_rows(base: DataFrame, refresh: DataFrame, spec: ObjectType = EMPLOYEE) -> tuple[DataFrame, DataFrame]:
+    """The rows to append to the source, with no key check, and the refused ones (null keys).
 
-    Returns the new source and the refused rows (null keys). A batch whose
-    run id already occurs in the source is not appended again, so a rerun
-    gives the same table.
+    A batch whose run id already occurs in the source has landed and gives
+    no rows, so a rerun appends nothing.
     """
     (key,) = spec.keys
     landed = base.select(RUN).where(F.col(RUN).isNotNull()).distinct()
     fresh = refresh.join(landed, RUN, "left_anti").select(*base.columns)
-    refused = fresh.where(F.col(key).isNull())
-    return base.unionByName(fresh.where(F.col(key).isNotNull())), refused
+    return fresh.where(F.col(key).isNotNull()), fresh.where(F.col(key).isNull())
+
+
+def trickle_source(base: DataFrame, refresh: DataFrame, spec: ObjectType = EMPLOYEE) -> tuple[DataFrame, DataFrame]:
+    """The source with the rows of ``trickle_rows`` appended, and the refused rows."""
+    fresh, refused = trickle_rows(base, refresh, spec)
+    return base.unionByName(fresh), refused
 
 
 def run_summary(base: DataFrame, run_id: str | None, watched_keys, spec: ObjectType = EMPLOYEE) -> DataFrame:

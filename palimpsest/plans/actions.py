@@ -12,8 +12,9 @@ from palimpsest.operators import reconcile as rc
 from palimpsest.operators import skew
 from palimpsest.plans import views
 from palimpsest.session import work_path
-from palimpsest.sources.tables import scan, write_table
+from palimpsest.sources.tables import read_table, scan, write_once, write_table
 from palimpsest.spec import EMPLOYEE
+from palimpsest.streaming.sinks import latest_version
 
 UTC = dt.timezone.utc
 
@@ -96,36 +97,30 @@ def apply_rounds(spark: SparkSession, root: str, out: str | None = None) -> tupl
     the last one. Returns the last edit table, all outcomes and the round
     folders.
     """
-    from palimpsest.streaming.sinks import finished
-
     out = out or work_path(spark, "action-rounds")
+
     # Validate and de-duplicate the whole log once; each round then reads
     # only its own day's partition of the validated log.
-    if not finished(spark, f"{out}/validated"):
-        validated = act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
-        validated.write.mode("errorifexists").partitionBy("day").parquet(f"{out}/validated")
-    log = spark.read.parquet(f"{out}/validated")
+    def validated() -> DataFrame:
+        return act.validate(action_log(spark, root), EMPLOYEE).withColumn("day", act.utc_day(F.col("ts")))
+
+    log = write_once(spark, f"{out}/validated", validated, ["day"])
     days = [r[0] for r in log.select("day").distinct().orderBy("day").collect()]
-    if not finished(spark, f"{out}/source_keys"):
-        write_table(views.base(spark, root).select("employee_id").distinct(), f"{out}/source_keys")
-    source_keys = spark.read.parquet(f"{out}/source_keys")
+    source_keys = write_once(spark, f"{out}/source_keys", lambda: views.base(spark, root).select("employee_id").distinct())
     # Hot keys are judged once, by their share of the whole log.
-    if not finished(spark, f"{out}/hot_keys"):
-        write_table(skew.hot_keys(log.select("employee_id"), ["employee_id"]), f"{out}/hot_keys")
-    hot = F.broadcast(spark.read.parquet(f"{out}/hot_keys"))
+    hot = F.broadcast(write_once(spark, f"{out}/hot_keys", lambda: skew.hot_keys(log.select("employee_id"), ["employee_id"])))
     edits = views.live_edits(spark, root)
-    folders = []
-    for day in days:
-        folder = f"{out}/round={day.isoformat()}"
-        folders.append(folder)
-        if finished(spark, f"{folder}/edits"):
-            edits = spark.read.parquet(f"{folder}/edits")
-            continue
-        todays = log.where(F.col("day") == F.lit(day)).drop("day")
-        decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE, hot), f"{folder}/outcomes")
-        edits = write_table(act.state_after(decided, edits, EMPLOYEE), f"{folder}/edits")
+    folders = [f"{out}/round={day.isoformat()}" for day in days]
+    for day, folder in zip(days, folders, strict=True):
+        done = read_table(spark, f"{folder}/edits")
+        if done is None:
+            todays = log.where(F.col("day") == F.lit(day)).drop("day")
+            decided = write_table(act.decide(todays, source_keys, edits, EMPLOYEE, hot), f"{folder}/outcomes")
+            done = write_table(act.state_after(decided, edits, EMPLOYEE), f"{folder}/edits")
+        edits = done
     outcome_cols = ["seq", "ts", "editor", "op", "employee_id", "logged_key", "outcome"]
-    outcomes = spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(*outcome_cols) if folders else None
+    written = [latest_version(spark, f"{f}/outcomes") for f in folders]
+    outcomes = spark.read.parquet(*written).select(*outcome_cols) if written else None
     return edits, outcomes, folders
 
 

@@ -95,19 +95,19 @@ def drop_all_edits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize(objects: DataFrame, path: str, columns=None, keys=("employee_id",)) -> DataFrame:
-    """Write the chosen columns of a view to the new location ``path``; the key is always kept.
+    """Write the chosen columns of a view to ``path``; the key is always kept.
 
-    Each materialization gets its own location; an existing one is never
-    replaced, and readers move to the new location when it is written.
+    The new rows replace those written there before for every later
+    ``read_table``.
     """
     cols = list(keys) + [c for c in (columns or objects.columns) if c not in keys]
     return write_table(objects.select(*cols), path)
 
 
-def materialize_objects(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """Write the analytic view and read it back."""
+def materialize_objects(spark: SparkSession, root: str, columns=None, path: str | None = None) -> DataFrame:
+    """Write the analytic view to ``path`` (by default a new folder) and read it back."""
     view = views.reconcile(spark, root)
-    return materialize(view, f"{work_path(spark, 'materialized')}/employee_gold", columns)
+    return materialize(view, path or f"{work_path(spark, 'materialized')}/employee_gold", columns)
 
 
 def refresh_view(stored: DataFrame, new_source: DataFrame, new_durable: DataFrame, changed_keys: DataFrame, path: str) -> DataFrame:

@@ -12,8 +12,9 @@ from palimpsest.operators import links as lk
 from palimpsest.operators import reconcile as rc
 from palimpsest.plans import views
 from palimpsest.session import work_path
-from palimpsest.sources.tables import scan, write_table
+from palimpsest.sources.tables import read_table, scan, write_table
 from palimpsest.spec import EMPLOYEE
+from palimpsest.streaming.sinks import latest_version
 
 UTC = dt.timezone.utc
 
@@ -161,10 +162,10 @@ def apply_edit_batch(
 ) -> DataFrame:
     """Apply the employee and link actions of [start, end) entirely or not at all.
 
-    Both new edit tables are written only when every outcome is ok, and the
-    batch counts as applied only once ``out/_committed`` exists, which is
-    written after both tables: a failure between the two table writes
-    leaves no committed batch, and a rerun writes both again.
+    Both new edit tables are written only when every outcome is ok. The batch
+    counts as applied once ``out/committed`` names the two tables, which is
+    written last: a failure before that leaves the batch committed earlier,
+    if any, and a rerun writes both tables again.
     """
     from palimpsest.plans import actions as action_plans
 
@@ -186,16 +187,17 @@ def apply_edit_batch(
         f"{out}/summary",
     )
     if summary.first()["accepted"]:
-        write_table(emp.edits, f"{out}/employee_write")
-        write_table(lnk.edits, f"{out}/assignment_write")
-        summary.write.mode("errorifexists").parquet(f"{out}/_committed")
+        for name, edits in (("employee_write", emp.edits), ("assignment_write", lnk.edits)):
+            write_table(edits, f"{out}/{name}")
+        names = [latest_version(spark, f"{out}/{name}") for name in ("employee_write", "assignment_write")]
+        write_table(spark.createDataFrame([names], "employee_write string, assignment_write string"), f"{out}/committed")
     return summary
 
 
 def committed_batch(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame] | None:
     """The employee and link edit tables of a committed batch, or None."""
-    from palimpsest.streaming.sinks import finished
-
-    if not finished(spark, f"{out}/_committed"):
+    committed = read_table(spark, f"{out}/committed")
+    if committed is None:
         return None
-    return spark.read.parquet(f"{out}/employee_write"), spark.read.parquet(f"{out}/assignment_write")
+    employee_write, assignment_write = committed.first()
+    return spark.read.parquet(employee_write), spark.read.parquet(assignment_write)

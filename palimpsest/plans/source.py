@@ -68,10 +68,15 @@ def refreshed_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_refresh_job(spark: SparkSession, root: str, out: str | None = None, watched_keys=WATCHED) -> tuple[DataFrame, DataFrame]:
-    """Write the refreshed source under ``out`` and summarise each batch against it."""
+    """Write the refreshed source under ``out`` and summarise each batch against it.
+
+    Refresh rows without a key are kept aside in ``out/refused``.
+    """
     out = out or work_path(spark, "source-refresh")
+    refresh = refresh_batches(spark, root)
+    write_table(refresh.where("employee_id IS NULL"), f"{out}/refused")
     new_base = write_table(refreshed_source(spark, root), f"{out}/employee_base")
-    return new_base, src.batch_summary(new_base, refresh_batches(spark, root), list(watched_keys))
+    return new_base, src.batch_summary(new_base, refresh, list(watched_keys))
 
 
 def source_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +85,16 @@ def source_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trickle_job(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append the refresh batches to the source without key checks; write and return it."""
+    """Append the refresh batches to the source without key checks.
+
+    Only the new rows are written, to ``out/appended``, and those without a
+    key to ``out/refused``. Returns the whole source and the refused rows.
+    """
     out = out or work_path(spark, "source-trickle")
-    new_base, refused = src.trickle_source(views.base(spark, root), refresh_batches(spark, root))
-    write_table(refused, f"{out}/refused")
-    return write_table(new_base, f"{out}/employee_base"), spark.read.parquet(f"{out}/refused")
+    base = views.base(spark, root)
+    fresh, refused = src.trickle_rows(base, refresh_batches(spark, root))
+    refused = write_table(refused, f"{out}/refused")
+    return base.unionByName(write_table(fresh, f"{out}/appended")), refused
 
 
 def source_trickle_job(spark: SparkSession, root: str) -> DataFrame:

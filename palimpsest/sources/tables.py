@@ -7,11 +7,15 @@ with nulls in its non-nullable columns fails the read instead of flowing on.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palimpsest.spec import ObjectType
+from palimpsest.streaming.sinks import batch_ids, latest_version
 
 
 def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,11 +99,26 @@ def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, locatio
     return sorted(t.name for t in spark.catalog.listTables(namespace))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at a new ``path`` and read it back.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and read that version back.
 
-    An existing path is never replaced: the write fails instead, so no
-    table a caller named is removed.
+    Each write gets a folder of its own, so it can be repeated after a
+    failure: readers take the newest finished version, one left half written
+    is skipped, and nothing is removed.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    version = max([time.time_ns(), *(i + 1 for i in batch_ids(spark, path, "v"))])
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/v={version}")
+    return spark.read.parquet(f"{path}/v={version}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest finished version of a table that ``write_table`` wrote, or None."""
+    newest = latest_version(spark, path)
+    return spark.read.parquet(newest) if newest else None
+
+
+def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The finished table at ``path``, or else what ``make`` returns, written there."""
+    stored = read_table(spark, path)
+    return write_table(make(), path, partition_by) if stored is None else stored
