@@ -88,8 +88,9 @@ def purge_edits(live: DataFrame, durable: DataFrame, spec: ObjectType = EMPLOYEE
     """Drop live rows that are merged already and override nothing.
 
     A purged row is not created, not a tombstone, has every stored property
-    null, and its durable copy carries the same timestamp; removing it
-    changes neither the live nor the analytic view.
+    null, and its durable copy carries the same timestamp. Removing it leaves
+    the analytic view as it is, and the live view too unless the source has
+    no row of that key: an object shown only by its empty edit disappears.
     """
     keys = list(spec.keys)
     empty = ~F.col("is_new") & ~F.col("is_deleted")

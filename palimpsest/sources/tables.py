@@ -44,18 +44,14 @@ def read_live_edits(edits: DataFrame, spec: ObjectType) -> DataFrame:
     return conform(edits, spec.live_schema())
 
 
-def read_edits(spark: SparkSession, url: str, table: str, spec: ObjectType, predicates=None, **props) -> DataFrame:
+def read_edits(spark: SparkSession, url: str, table: str, spec: ObjectType, predicates: Sequence[str], **props) -> DataFrame:
     """Read a whole live edit table from a JDBC database into its declared schema.
 
     ``predicates`` (one WHERE clause per partition, e.g. key ranges) split
     the read across tasks instead of fetching every row through one
     connection.
     """
-    if predicates:
-        df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
-    else:
-        df = spark.read.jdbc(url, table, properties=props)
-    return read_live_edits(df, spec)
+    return read_live_edits(spark.read.jdbc(url, table, predicates=list(predicates), properties=props), spec)
 
 
 def define_tables(spark: SparkSession, spec: ObjectType, namespace: str, location: str, buckets: int | None = None) -> list[str]:

@@ -22,13 +22,6 @@ def batch_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
-def finished(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the greatest version id (below ``before`` when given)."""
     ids = [i for i in batch_ids(spark, path, "v") if before is None or i < before]

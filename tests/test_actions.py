@@ -76,7 +76,7 @@ def test_hand_worked_case(spark):
         [
             ("emp-1", "Ann", "Network", None, dt.date(2020, 1, 1), Decimal("100000.00"), "active", "r1", _ts(0)),
             ("emp-2", "Bo", "Security", None, dt.date(2020, 1, 1), Decimal("200000.00"), "active", "r1", _ts(0)),
-            ("emp-3", "Cy", "Finance", None, dt.date(2020, 1, 1), Decimal("93183.00"), "active", "r1", _ts(0)),
+            ("emp-3", "Cy", "Finance", None, dt.date(2020, 1, 1), Decimal("91250.00"), "active", "r1", _ts(0)),
             ("emp-4", "Di", "Operations", None, dt.date(2020, 1, 1), Decimal("250000.00"), "on_leave", "r1", _ts(0)),
             ("emp-5", "Ed", "Engineering", None, dt.date(2020, 1, 1), None, "active", "r1", _ts(0)),
         ],
@@ -84,7 +84,7 @@ def test_hand_worked_case(spark):
     )
     log = [
         (1, "edit", "emp-1", None, None, None, "150000.00", None, None),
-        (2, "edit", "emp-3", None, None, None, "333333.00", None, None),
+        (2, "edit", "emp-3", None, None, None, "310500.00", None, None),
         (3, "revert", "emp-3", None, None, None, None, None, "salary"),
         (4, "edit", "emp-4", None, None, None, None, "terminated", None),
         (5, "delete", "emp-4", None, None, None, None, None, None),
