@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from palimpsest.llm import bloom
 from palimpsest.llm.grams import mix, text_blocks, words
 
-#: Six words of up to eleven; a one is a compared word.
-MASKS = ("111111", "11011011", "1101000111", "10110010011")
+#: Six words of up to eleven; a one is a compared word. Together they hit every
+#: 16, 20 or 25 words of which a fifth at most is changed, wherever the changes are.
+MASKS = ("111111", "1111011", "11011011", "1101000111", "10110010011")
 #: A match is a stretch with at least this share of equal words ...
 PERCENT_EQUAL = 80
 #: ... and this many equal words, or the same share of a shorter item.
@@ -82,12 +83,15 @@ def _seeded(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
-    """Equal words, start and end of the best stretch whose share of equal words reaches the limit."""
-    gain = np.cumsum(np.where(equal, 100 - PERCENT_EQUAL, -PERCENT_EQUAL))
-    before = np.minimum.accumulate(np.concatenate(([0], gain[:-1])))
-    end = int(np.argmax(gain - before))
-    start = int(np.argmin(np.concatenate(([0], gain[:-1]))[: end + 1]))
-    return int(equal[start : end + 1].sum()), start, end + 1
+    """Equal words, start and end of the stretch with the most equal words among those whose share reaches the limit."""
+    count = np.concatenate(([0], np.cumsum(equal)))
+    gain = 100 * count - PERCENT_EQUAL * np.arange(len(count))
+    # The share is reached where the gain at the end is no lower than at the start; the first such start holds the most.
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    n = count - count[starts]
+    end = int(np.argmax(n))
+    start = int(starts[end])
+    return int(n[end]), start + int(np.argmax(equal[start:end])) if end else start, end
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

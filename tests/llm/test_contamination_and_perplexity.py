@@ -1,8 +1,11 @@
 """Benchmark passages and perplexity on invented texts."""
 
 import random
+from itertools import combinations
 
-from palimpsest.llm.contamination import contaminated
+import numpy as np
+
+from palimpsest.llm.contamination import best_stretch, contaminated, seeds
 from palimpsest.llm.kneser_ney import gram_counts, gram_probabilities, quality_by_perplexity
 from palimpsest.session import checkpoint_root
 
@@ -23,6 +26,32 @@ def test_passages_with_substituted_words(spark):
     assert contaminated(docs.limit(0), bench).count() == 0 and contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_stretch_with_most_equal_words():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        equal = rng.random(rng.integers(1, 30)) < rng.choice([0.5, 0.8, 0.9])
+        every = [int(equal[a:b].sum()) for a, b in combinations(range(len(equal) + 1), 2) if equal[a:b].mean() >= 0.8]
+        n, start, end = best_stretch(equal)
+        assert n == max(every, default=0) == equal[start:end].sum() and (not n or equal[start] and equal[end - 1] and n >= 0.8 * (end - start))
+
+
+def test_seed_wherever_a_fifth_is_changed():
+    for changed in combinations(range(16), 3):
+        item, text = np.arange(1, 17, dtype=np.uint64), np.arange(1, 17, dtype=np.uint64)
+        text[list(changed)] += np.uint64(100)
+        assert np.isin(seeds(text, np.array([0, 16]))[0], seeds(item, np.array([0, 16]))[0]).any(), changed
+
+
+def test_short_items_with_substituted_words(spark):
+    checkpoint_root(spark)
+    items = [[f"w{n}x{i}" for i in range(size)] for n, size in enumerate((16, 20, 25))]
+    changes = [{12}, {4, 9, 14, 19}, {4, 9, 14, 19, 24}]
+    texts = [" ".join("changed" if i in c else w for i, w in enumerate(item)) for item, c in zip(items, changes, strict=True)]
+    docs = spark.createDataFrame([(i, f"some words before {t} and after") for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in contaminated(docs, bench).collect()} == {(0, 0, 15), (1, 1, 16), (2, 2, 20)}
+
+
 def test_probabilities_sum_to_one(spark):
     checkpoint_root(spark)
     counts = gram_counts(spark.createDataFrame([("abracadabra abra",), ("cad",), (None,)], "text string")).checkpoint()
