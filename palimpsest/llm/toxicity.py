@@ -11,6 +11,7 @@ score.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from math import log
 
 import numpy as np
@@ -27,8 +28,6 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
 #: Log probability of writing a letter as a sign, of a sign or separator that stands for nothing, and of a repeated letter.
 AS_SIGN, NOTHING, REPEATED = log(0.2), log(0.02), log(0.05)
 THRESHOLD = 0.7
-#: Most words whose share in toxic training texts is weighed; the most frequent come first.
-CANDIDATES = 50_000
 #: Lengths of the word beginnings that count as stems.
 STEMS = (3, 4, 5, 6)
 #: A stem stands for words that were never seen, so hardly any clean text may hold it.
@@ -142,28 +141,27 @@ def toxic_words(train: DataFrame, model: np.ndarray) -> tuple[dict[str, float],
             yield pa.RecordBatch.from_pylist([{"word": w, "around": a} for w, a in found], pa.schema([("word", pa.string()), ("around", pa.int64())]))
 
     toxic = train.where("toxic = 1").select("text").mapInArrow(places, "word string, around long").distinct()
-    counts = toxic.groupBy("word").count().where("count >= 4").orderBy(F.desc("count"), "word").limit(CANDIDATES)
-    seen = dict(map(tuple, counts.collect()))
+    toxic = toxic.groupBy("word").agg(F.count("*").alias("t")).where("t >= 4").checkpoint()
 
     def others(batches):
         restore = Restorer(model)
         for batch in batches:
-            n = dict.fromkeys(seen, 0)
+            n: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                for mark in seen.keys() & {"", *(m for w in set(_WORD.findall(restore.text(text))) for m in word_marks(w))}:
-                    n[mark] += 1
+                n.update({"", *(m for w in set(_WORD.findall(restore.text(text))) for m in word_marks(w))})
             yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array(list(n.values()), pa.int64())], ["word", "n"])
 
-    clean = dict(map(tuple, train.where("toxic = 0").select("text").mapInArrow(others, "word string, n long").groupBy("word").agg(F.sum("n")).collect()))
-    toxic_texts, clean_texts = seen.pop("", 0), clean.pop("", 0)
+    clean = train.where("toxic = 0").select("text").mapInArrow(others, "word string, n long").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+    toxic_texts, clean_texts = ((table.where("word = ''").agg(F.sum(n)).first()[0] or 0) for table, n in ((toxic, "t"), (clean, "c")))
     base = (toxic_texts + 1) / (toxic_texts + clean_texts + 2)
-    chosen = {}
-    for word, t in seen.items():
-        c = clean.get(word, 0)
-        p = (t + base) / (t + c + 1)
-        if (p > 0.5 if word.endswith(".") else c <= STEM_CLEAN * t) and t * log(p / base) + c * log((1 - p) / (1 - base)) > log(100 * len(seen)):
-            chosen[word] = p
-    return chosen, base
+    marks = toxic.where("word != ''")
+    least = log(100 * max(1, marks.count()))
+
+    t, c, p = F.col("t"), F.col("c"), F.col("p")
+    both = marks.join(clean, "word", "left").fillna(0, "c").withColumn("p", (t + base) / (t + c + 1))
+    telling = F.when(F.endswith("word", F.lit(".")), p > 0.5).otherwise(c <= STEM_CLEAN * t)
+    evidence = t * F.log(p / base) + c * F.log((1 - p) / (1 - base))
+    return dict(map(tuple, both.where(telling & (evidence > least)).select("word", "p").collect())), base
 
 
 def hash_pair(a: str, b: str) -> int:
