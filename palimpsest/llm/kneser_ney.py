@@ -24,10 +24,10 @@ from palimpsest.session import checkpoint_root
 
 ORDER = 4
 PACK_BYTES = 8 << 20
-#: A document is kept up to this quantile of the perplexity of trusted documents of its language ...
+#: A document is kept up to this quantile of the perplexity of trusted documents of its language.
 QUANTILE = 0.99
-#: ... times this margin, so that the quantile itself costs no trusted text.
-MARGIN = 2.4
+#: Trusted text is split by its content into halves, so that each is judged by a model that has not seen it.
+HALF = "pmod(xxhash64(text), 2)"
 
 
 def byte_grams(block: Block, order: int = ORDER) -> np.ndarray:
@@ -94,19 +94,19 @@ def _packs(docs: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(1), PACK_BYTES):
                 n = len(block.bounds) - 1
-                ids, langs = (batch.column(i).slice(block.first, n) for i in (0, 2))
+                ids, langs, halves = (batch.column(i).slice(block.first, n) for i in (0, 2, 3))
                 part = block.data.tobytes()
                 held = np.unique(np.concatenate([np.unique(byte_grams(b, order)) for b in _blocks(part, block.bounds)]))
                 name = xxhash.xxh3_128_hexdigest(part + repr(ids.to_pylist()).encode())
                 yield pa.RecordBatch.from_pylist(
-                    [{"pack": name, "ids": ids.to_pylist(), "langs": langs.to_pylist(), "bounds": block.bounds.tolist(), "data": zstandard.compress(part, 1), "grams": held.tolist()}],
+                    [{"pack": name, "ids": ids.to_pylist(), "langs": langs.to_pylist(), "halves": halves.to_pylist(), "bounds": block.bounds.tolist(), "data": zstandard.compress(part, 1), "grams": held.tolist()}],
                     schema,
                 )
 
     longs = pa.list_(pa.int64())
-    schema = pa.schema([("pack", pa.string()), ("ids", longs), ("langs", pa.list_(pa.string())), ("bounds", longs), ("data", pa.binary()), ("grams", longs)])
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
-    return rows.mapInArrow(pack, "pack string, ids array<long>, langs array<string>, bounds array<long>, data binary, grams array<long>")
+    schema = pa.schema([("pack", pa.string()), ("ids", longs), ("langs", pa.list_(pa.string())), ("halves", longs), ("bounds", longs), ("data", pa.binary()), ("grams", longs)])
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"), F.expr(HALF))
+    return rows.mapInArrow(pack, "pack string, ids array<long>, langs array<string>, halves array<long>, bounds array<long>, data binary, grams array<long>")
 
 
 def _blocks(data: bytes, bounds: np.ndarray) -> Iterator[Block]:
@@ -115,37 +115,44 @@ def _blocks(data: bytes, bounds: np.ndarray) -> Iterator[Block]:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` per byte of every row of ``docs``, given the ``text`` of ``trusted``.
+    """``doc_id``, ``lang``, ``half``, ``by_0``, ``by_1`` of every row of ``docs``, given the ``text`` of ``trusted``.
 
-    An empty or null text has no perplexity (null).
+    The last two are the perplexity per byte under a model of either half of
+    ``trusted``; ``half`` is the one that the row's own text belongs to. An empty or null text has no perplexity (null).
     """
     packs = _packs(docs, order).checkpoint()
     held = packs.select(F.col("pack").alias("owner"), F.explode("grams").alias("gram"))
-    known = gram_probabilities(held.select("gram").distinct(), gram_counts(trusted, order).checkpoint(), order)
+    wanted = held.select("gram").distinct().checkpoint()
+    first, second = (gram_probabilities(wanted, gram_counts(trusted.where(f"{HALF} = {k}"), order).checkpoint(), order).withColumnRenamed("p", f"p{k}") for k in (0, 1))
+    known = first.join(second, "gram")
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         right = right.sort_values("gram")
-        grams, surprise = right["gram"].to_numpy(), -np.log(right["p"].to_numpy())
+        grams, surprise = right["gram"].to_numpy(), -np.log(right[["p0", "p1"]].to_numpy())
         parts = []
         for row in left.drop_duplicates("pack").itertuples():
             means = []
             for block in _blocks(zstandard.decompress(row.data), row.bounds):
-                total = np.concatenate(([0.0], np.cumsum(surprise[np.searchsorted(grams, byte_grams(block, order))]))) if len(block.data) else np.zeros(1)
-                size = np.diff(block.bounds)
-                means.append(np.where(size > 0, np.exp(np.diff(total[block.bounds]) / np.maximum(size, 1)), np.nan))
-            parts += [pd.DataFrame({"doc_id": pd.array(list(row.ids), "Int64"), "lang": list(row.langs), "perplexity": np.concatenate(means)})] * int((left["pack"] == row.pack).sum())
+                total = np.zeros((len(block.data) + 1, 2))
+                if len(block.data):
+                    np.cumsum(surprise[np.searchsorted(grams, byte_grams(block, order))], axis=0, out=total[1:])
+                size = np.diff(block.bounds)[:, None]
+                means.append(np.where(size > 0, np.exp(np.diff(total[block.bounds], axis=0) / np.maximum(size, 1)), np.nan))
+            by = np.concatenate(means)
+            parts += [pd.DataFrame({"doc_id": pd.array(list(row.ids), "Int64"), "lang": list(row.langs), "half": list(row.halves), "by_0": by[:, 0], "by_1": by[:, 1]})] * int((left["pack"] == row.pack).sum())
         return pd.concat(parts)
 
     both = packs.drop("grams").groupBy("pack").cogroup(held.join(known, "gram").groupBy("owner"))
-    return both.applyInPandas(score, "doc_id long, lang string, perplexity double").withColumn("perplexity", F.nanvl("perplexity", F.lit(None)))
+    return both.applyInPandas(score, "doc_id long, lang string, half long, by_0 double, by_1 double").replace(float("nan"), None, ["by_0", "by_1"])
 
 
 def quality_by_perplexity(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold``, ``kept`` of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    The model is trained on all documents whose id is in ``trusted_ids``
-    (``doc_id``). A language's threshold is a quantile over its trusted
-    documents, with a margin; a language without any, and a null one, uses the
+    Two models are trained, on either half of the documents whose id is in
+    ``trusted_ids`` (``doc_id``). A trusted document is judged by the one that
+    has not seen it, any other by both (geometric mean). A language's threshold
+    is a quantile over its trusted documents; a language without any, and a null one, uses the
     quantile over all. Texts without a perplexity are not kept. Repeated rows
     are scored each; without trusted text, nothing can be judged and all that
     is not empty stays.
@@ -153,12 +160,15 @@ def quality_by_perplexity(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
     trusted = with_ids(docs, ids)
-    scored = perplexities(docs, trusted).checkpoint()
-    limits = scored.join(ids, "doc_id", "left_semi").cube("lang").agg(
+    scored = perplexities(docs, trusted).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    unseen = F.when(F.col("half") == 0, F.col("by_1")).otherwise(F.col("by_0"))
+    perplexity = F.when(F.col("trusted"), unseen).otherwise(F.sqrt(F.col("by_0") * F.col("by_1")))
+    scored = scored.select("doc_id", "lang", "trusted", perplexity.alias("perplexity")).checkpoint()
+    limits = scored.where("trusted").cube("lang").agg(
         F.percentile_approx("perplexity", QUANTILE, 10_000).alias("threshold"), F.grouping("lang").alias("all")
     )
-    by_lang = limits.where("all = 0 AND lang IS NOT NULL").select("lang", (F.col("threshold") * MARGIN).alias("own"))
-    overall = limits.where("all = 1").agg(F.max("threshold") * MARGIN).first()[0]
+    by_lang = limits.where("all = 0 AND lang IS NOT NULL").select("lang", F.col("threshold").alias("own"))
+    overall = limits.where("all = 1").agg(F.max("threshold")).first()[0]
     out = scored.join(by_lang, "lang", "left").withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
     kept = F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))), F.lit(False))
     return out.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))

@@ -69,3 +69,19 @@ def test_junk_goes_and_fluent_text_stays(spark):
     got = quality_by_perplexity(docs, spark.range(30).toDF("doc_id")).collect()
     assert len(got) == len(good) + len(odd)
     assert {r.doc_id for r in got if not r.kept} == {100, 101, 102}
+
+
+def test_limit_parts_stuttering_from_unseen_fluent_text(spark):
+    rng = random.Random(8)
+    parts = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "i", "or")]
+
+    def sentence():
+        return " ".join("".join(rng.choices(parts, k=rng.choice([1, 2, 3]))) for _ in range(12)).capitalize() + "."
+
+    fluent = [(i, " ".join(sentence() for _ in range(12)), "en") for i in range(300)]
+    # Made up: single words, each repeated many times.
+    stutter = [(1000 + i, " ".join(w for _ in range(5) for w in [sentence().split()[0]] * 20), "en") for i in range(20)]
+    got = quality_by_perplexity(spark.createDataFrame(fluent + stutter, "doc_id long, text string, lang string"), spark.range(150).toDF("doc_id")).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    assert {r.threshold for r in got} <= {r.perplexity for r in got if r.doc_id < 150}
+    assert not any(i >= 1000 for i in kept) and len(kept & set(range(150, 300))) >= 140
