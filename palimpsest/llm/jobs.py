@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest.llm import byte_bpe, contamination, kneser_ney, repetition, secrets, shingle_join, site_style, substring_dedup, toxicity, warc
+from palimpsest.llm import byte_bpe, contamination, exact_dedup, kneser_ney, repetition, secrets, shingle_join, site_style, substring_dedup, token_alignment, toxicity, warc
 from palimpsest.session import checkpoint_root, work_path
 from palimpsest.sources.tables import scan
 
@@ -80,3 +80,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of what they decode to."""
     return byte_bpe.token_digests(scan(spark, root, "documents"), byte_bpe.read_ranks())
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, which of those with the same text but for white space stays."""
+    return exact_dedup.find_copies(scan(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Groups in which two tokenizers' tokens of each document meet, and how common their links are in all documents."""
+    out = token_alignment.align_tokens(scan(spark, root, "documents"), *token_alignment.read_tokenizers(), digest=True)
+    first = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return out.select(*first, F.col("groups").alias("groups_sha256"))
