@@ -30,18 +30,18 @@ would lose.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest.functions.parse import iso_date_ok, money_text_ok, parse_iso_date, parse_money
-from palimpsest.functions.text import strip_ws
 from palimpsest.operators import skew
-from palimpsest.spec import EMPLOYEE, EMPLOYEE_STATUSES, ObjectType
+from palimpsest.operators.payload import read_payload
+from palimpsest.spec import EMPLOYEE, ObjectType, Property
 
 OPS = ("create", "edit", "revert", "delete")
 OUTCOMES = ("ok", "invalid", "not_found", "no_edit", "no_source", "conflict")
-TEXT_MAX = 120
 
 
 @dataclass
@@ -62,70 +62,58 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.distinct()
 
 
-def _given_ok(raw: Column, rule: Column) -> Column:
-    return raw.isNull() | F.coalesce(rule, F.lit(False))
-
-
 def validate(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
     """Distinct actions with ``valid``, ``error``, the target ``key`` and the
     normalised payload as ``n_<property>`` (all null when invalid).
 
-    Rules, first failure wins: a known op; a target key for edit, revert and
-    delete, and a supplied create key inside the created-key namespace;
-    names 1-120 characters after trimming; ISO dates naming a real day;
-    salary text reading as 0 to 9,999,999,999.99, rounded half-up to cents;
-    status from the allowed list; a non-blank department link; an edit
-    giving at least one editable property; a revert naming one.
+    Rules come from the declared properties; the first failure wins: a known
+    op; a target key for edit, revert and delete, and a supplied create key
+    inside the created-key namespace; payloads that read as their property
+    (:func:`palimpsest.operators.payload.read_payload`), required ones given
+    on create; an edit giving at least one editable property; a revert naming
+    one. Only creates may give properties that are not editable.
 
-    Trimmed and parsed values are projected once, so each regular
+    Payloads are read in a projection of their own, so each regular
     expression and cast runs once per row rather than once per rule.
     """
     (key,) = spec.keys
-    a = distinct_actions(actions).select(
+    # Upstream-owned properties come first, then the editable ones in their own order.
+    props = [p for p in spec.properties if p.kind != "editable"] + [spec.prop(name) for name in spec.editable]
+    logged = distinct_actions(actions)
+    missing = [p for p in spec.stored if p not in logged.columns]
+    logged = logged.withColumns({p: F.lit(None).cast("string") for p in missing})
+    read = {p.name: read_payload(p, F.col(p.name)) for p in props}
+    a = logged.select(
         "*",
-        strip_ws(F.col("first_name")).alias("__first_name"),
-        strip_ws(F.col("department")).alias("__department"),
-        strip_ws(F.col("department_id")).alias("__department_id"),
-        F.coalesce(money_text_ok(F.col("salary")), F.lit(False)).alias("__salary_ok"),
-        parse_money(F.col("salary")).alias("__salary"),
-        F.coalesce(iso_date_ok(F.col("hire_date")), F.lit(False)).alias("__hire_ok"),
-        parse_iso_date(F.col("hire_date")).alias("__hire_date"),
+        *[F.coalesce(r.ok, F.lit(False)).alias(f"__ok_{name}") for name, r in read.items()],
+        *[r.value.alias(f"__value_{name}") for name, r in read.items()],
     )
     op = F.col("op")
     is_create, is_edit, is_revert = op == "create", op == "edit", op == "revert"
-
-    def text_ok(c: str) -> Column:
-        return F.coalesce((F.length(F.col(c)) >= 1) & (F.length(F.col(c)) <= TEXT_MAX), F.lit(False))
-
-    salary_ok = F.col("salary").isNull() | F.col("__salary_ok")
-    status_ok = _given_ok(F.col("status"), F.col("status").isin(*EMPLOYEE_STATUSES))
-    depid_ok = F.col("department_id").isNull() | F.coalesce(F.length(F.col("__department_id")) >= 1, F.lit(False))
-    any_edit = F.col("salary").isNotNull() | F.col("status").isNotNull() | F.col("department_id").isNotNull()
     prefix_ok = F.col(key).isNull() | F.col(key).startswith(spec.key_prefix)
     error = (
         F.when(~F.coalesce(op.isin(*OPS), F.lit(False)), F.lit("unknown op"))
         .when(~is_create & F.col(key).isNull(), F.lit("missing target key"))
         .when(is_create & ~prefix_ok, F.lit(f"created key must start with {spec.key_prefix}"))
-        .when(is_create & ~text_ok("__first_name"), F.lit("first_name must be 1-120 characters"))
-        .when(is_create & ~text_ok("__department"), F.lit("department must be 1-120 characters"))
-        .when(is_create & ~F.col("__hire_ok"), F.lit("hire_date must be a YYYY-MM-DD date"))
-        .when((is_create | is_edit) & ~salary_ok, F.lit("salary must be a number from 0 to 9999999999.99"))
-        .when((is_create | is_edit) & ~status_ok, F.lit("status must be active, on_leave or terminated"))
-        .when((is_create | is_edit) & ~depid_ok, F.lit("department_id must not be blank"))
-        .when(is_edit & ~any_edit, F.lit("edit gives no editable property"))
-        .when(is_revert & ~F.coalesce(F.col("property").isin(*spec.editable), F.lit(False)), F.lit("revert names no editable property"))
     )
+    for p in props:
+        given_by = is_create | is_edit if p.kind == "editable" else is_create
+        absent = F.col(p.name).isNull() & (~is_create if p.required else F.lit(True))
+        error = error.when(given_by & ~absent & ~F.col(f"__ok_{p.name}"), F.lit(f"{p.name} {read[p.name].rule}"))
+    any_edit = reduce(or_, [F.col(p).isNotNull() for p in spec.editable], F.lit(False))
+    error = error.when(is_edit & ~any_edit, F.lit("edit gives no editable property"))
+    names_one = F.coalesce(F.col("property").isin(*spec.editable), F.lit(False))
+    error = error.when(is_revert & ~names_one, F.lit("revert names no editable property"))
+
     checked = a.withColumn("error", error)
     valid = F.col("error").isNull()
-    create_or_edit = valid & (is_create | is_edit)
-    normal = {
-        "n_first_name": F.when(valid & is_create, F.col("__first_name")),
-        "n_department": F.when(valid & is_create, F.col("__department")),
-        "n_department_id": F.when(create_or_edit, F.col("__department_id")),
-        "n_hire_date": F.when(valid & is_create, F.col("__hire_date")),
-        "n_salary": F.when(create_or_edit, F.col("__salary")),
-        "n_status": F.when(create_or_edit, F.when(is_create, F.coalesce(F.col("status"), F.lit("active"))).otherwise(F.col("status"))),
-    }
+
+    def normal(p: Property) -> Column:
+        value = F.col(f"__value_{p.name}")
+        if p.default is not None:
+            value = F.when(is_create, F.coalesce(value, F.lit(p.default).cast(p.dtype))).otherwise(value)
+        return F.when(valid & (is_create | is_edit if p.kind == "editable" else is_create), value).alias(f"n_{p.name}")
+
     target = F.when(is_create, F.coalesce(F.col(key), F.concat(F.lit(spec.key_prefix), F.col("seq").cast("string")))).otherwise(
         F.col(key)
     )
@@ -139,7 +127,7 @@ def validate(actions: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
         F.when(valid, F.col("property")).alias("property"),
         valid.alias("valid"),
         "error",
-        *[c.alias(n) for n, c in normal.items()],
+        *[normal(p) for p in spec.properties],
     )
 
 
@@ -295,6 +283,11 @@ def apply_actions(
     return apply_validated(v, source, prior, spec)
 
 
+def no_edits(spark: SparkSession, spec: ObjectType) -> DataFrame:
+    """The live edit table of a type that nobody has edited yet."""
+    return spark.createDataFrame([], spec.live_schema())
+
+
 def create_objects(actions: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
     """Insert created objects under fresh or supplied namespaced keys; never the source."""
     return apply_actions(actions, source, prior, spec, ops=("create",))

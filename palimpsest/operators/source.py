@@ -9,11 +9,16 @@ because a batch's acceptance depends only on the batch itself.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.functions.text import as_text
+from palimpsest.operators import ordered
 from palimpsest.operators.reconcile import latest_rows
+from palimpsest.session import checkpoint_root
 from palimpsest.spec import EMPLOYEE, ObjectType
 
 RUN, TS = "_etl_run_id", "_etl_ts"
@@ -169,6 +174,31 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: ObjectType = EMPL
     return j.select(key, *cols, F.col("c.change_seq").alias("change_seq"), deleted.alias("is_deleted"))
 
 
+def version_history(changes: DataFrame, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """Every version of each key with the time it was valid, from change rows in any order.
+
+    Changes count once each, in ``change_seq`` order. An insert or update
+    starts a version unless it repeats the current one; the next version or a
+    delete ends it. As a change that repeats its version has the same values,
+    the change before a row is all it needs to be compared with, so hot keys
+    can be cut into ranges (:mod:`palimpsest.operators.ordered`).
+    ``valid_to`` is null for the current version.
+    """
+    (key,) = spec.keys
+    checkpoint_root(changes.sparkSession)
+    gone = (F.col("change_type") == "delete").alias("gone")
+    once = changes.select(key, *spec.stored, gone, "change_seq", "changed_at").distinct().checkpoint()
+    rows = ordered.with_ranges(once, [key], "change_seq")
+    rows = ordered.with_neighbour(rows, [key], "change_seq", ["gone", *spec.stored], "before")
+    absent = F.coalesce(F.col("before.gone"), F.lit(True))
+    same = reduce(and_, [F.col(p).eqNullSafe(F.col("before")[p]) for p in spec.stored])
+    events = rows.where(F.when(F.col("gone"), ~absent).otherwise(absent | ~same)).drop("before")
+    events = ordered.with_neighbour(events, [key], "change_seq", ["changed_at"], "next", after=True)
+    return events.where("NOT gone").select(
+        key, *spec.stored, "change_seq", F.col("changed_at").alias("valid_from"), F.col("next.changed_at").alias("valid_to")
+    )
+
+
 def change_feed(before: DataFrame, after: DataFrame, spec: ObjectType = EMPLOYEE, report=("salary", "status")) -> DataFrame:
     """Keys whose row differs between two one-row-per-key snapshots.
 

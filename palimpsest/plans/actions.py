@@ -13,7 +13,7 @@ from palimpsest.operators import skew
 from palimpsest.plans import views
 from palimpsest.session import work_path
 from palimpsest.sources.tables import read_table, scan, write_once, write_table
-from palimpsest.spec import EMPLOYEE
+from palimpsest.spec import EMPLOYEE, ObjectType
 from palimpsest.streaming.sinks import latest_version
 
 UTC = dt.timezone.utc
@@ -40,6 +40,22 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
     return apply_log(spark, root).edits
 
 
+def apply_object_log(log: DataFrame, source: DataFrame, spec: ObjectType, prior: DataFrame | None = None, out: str | None = None) -> act.ActionResult:
+    """Apply an action log to objects of any declared type and store the result.
+
+    ``log`` has the key and payload columns of ``spec`` as text. ``prior`` is
+    the live edit table so far (none by default). The new edit table and the
+    outcome of every action are written under ``out`` as ``edits`` and
+    ``outcomes`` and read back; the source is only read.
+    """
+    spark = log.sparkSession
+    out = out or work_path(spark, f"{spec.name}-actions")
+    prior = act.no_edits(spark, spec) if prior is None else prior
+    v = write_table(act.validate(log, spec), f"{out}/validated")
+    decided = write_table(act.decide(v, source, prior, spec), f"{out}/outcomes")
+    return act.ActionResult(edits=write_table(act.state_after(decided, prior, spec), f"{out}/edits"), outcomes=decided)
+
+
 def action_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The outcome of every distinct logged action, with its resolved target key."""
     return apply_log(spark, root).outcomes.select("seq", "op", "logged_key", "employee_id", "outcome")

@@ -117,3 +117,8 @@ def source_change_feed(spark: SparkSession, root: str) -> DataFrame:
 def masked_source_changes(spark: SparkSession, root: str) -> DataFrame:
     """Source updates hidden by a durable override or tombstone."""
     return src.masked_changes(source_change_feed(spark, root), views.durable_edits(spark, root))
+
+
+def source_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each employee in the upstream changes, with the time it was valid."""
+    return src.version_history(scan(spark, root, "employee_feed"))

@@ -46,13 +46,29 @@ def spark_type(name: str) -> T.DataType:
 
 @dataclass(frozen=True)
 class Property:
+    """A typed property, and what an action's payload may give for it.
+
+    A create must give ``required`` properties and takes ``default`` for one
+    it leaves out. Text is one of ``choices`` if there are any, else it has 1
+    to ``max_length`` characters after trimming (any number if that is None).
+    Other types accept what :mod:`palimpsest.operators.payload` reads for them.
+    """
+
     name: str
     dtype: str
     kind: str = "source"  # "source" or "editable"
     policy: str = "edit_wins"  # "edit_wins" or "source_wins"
+    required: bool = False
+    choices: tuple[str, ...] = ()
+    default: str | None = None
+    max_length: int | None = 120
 
     def __post_init__(self):
         spark_type(self.dtype)
+        if self.choices and self.dtype != "string":
+            raise ValueError(f"{self.name}: only text can have choices")
+        if self.default is not None and self.choices and self.default not in self.choices:
+            raise ValueError(f"{self.name}: the default is not among the choices")
         if self.kind not in ("source", "editable"):
             raise ValueError(f"unknown property class {self.kind!r}")
         if self.policy not in ("edit_wins", "source_wins"):
@@ -174,16 +190,19 @@ class LinkType:
         return T.StructType(fields)
 
 
+# Statuses an employee action may set.
+EMPLOYEE_STATUSES = ("active", "on_leave", "terminated")
+
 EMPLOYEE = ObjectType(
     name="employee",
     keys=("employee_id",),
     properties=(
-        Property("first_name", "string", policy="source_wins"),
-        Property("department", "string", policy="source_wins"),
-        Property("department_id", "string", "editable"),
-        Property("hire_date", "date", policy="source_wins"),
+        Property("first_name", "string", policy="source_wins", required=True),
+        Property("department", "string", policy="source_wins", required=True),
+        Property("department_id", "string", "editable", max_length=None),
+        Property("hire_date", "date", policy="source_wins", required=True),
         Property("salary", "decimal(12,2)", "editable"),
-        Property("status", "string", "editable"),
+        Property("status", "string", "editable", choices=EMPLOYEE_STATUSES, default="active"),
     ),
     computed=(("is_high_risk", "salary > 200000.00"),),
     editable_order=("salary", "status", "department_id"),
@@ -193,17 +212,23 @@ DEPARTMENT = ObjectType(
     name="department",
     keys=("department_id",),
     properties=(
-        Property("department_name", "string", "editable"),
+        Property("department_name", "string", "editable", required=True),
         Property("cost_center", "string", "editable"),
     ),
 )
 
+PROJECT = ObjectType(
+    name="project",
+    keys=("project_id",),
+    properties=(
+        Property("project_name", "string", "editable", required=True),
+        Property("start_date", "date", "editable"),
+    ),
+)
+
 ASSIGNMENT = LinkType(
     name="assignment",
     left_key="employee_id",
     right_key="project_id",
     properties=(Property("role", "string", "editable"), Property("start_date", "date", "editable")),
 )
-
-# Statuses an employee action may set.
-EMPLOYEE_STATUSES = ("active", "on_leave", "terminated")

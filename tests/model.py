@@ -87,10 +87,11 @@ def validate(a):
     return True, out
 
 
-def apply(actions, source_keys, prior):
+def apply(actions, source_keys, prior, validate=validate, key_name="employee_id", stored=STORED, editable=EDITABLE):
     """Apply action dicts in seq order to ``prior`` ({key: row dict}).
 
-    Returns (edits dict, {seq: outcome}).
+    ``validate`` and the names are those of employees unless another object
+    type's are given. Returns (edits dict, {seq: outcome}).
     """
     edits = {k: dict(v) for k, v in prior.items()}
     created = set()
@@ -105,7 +106,7 @@ def apply(actions, source_keys, prior):
             outcomes[a["seq"]] = "invalid"
             continue
         op = a["op"]
-        key = a["employee_id"] if not (op == "create" and a["employee_id"] is None) else f"app-{a['seq']}"
+        key = a[key_name] if not (op == "create" and a[key_name] is None) else f"app-{a['seq']}"
         row = edits.get(key)
         born = key in source_keys or row is not None or key in created
         stamp = {"editor": a["editor"], "updated_at": a["ts"]}
@@ -114,15 +115,15 @@ def apply(actions, source_keys, prior):
                 outcomes[a["seq"]] = "conflict"
                 continue
             created.add(key)
-            edits[key] = {"employee_id": key} | {p: pay.get(p) for p in STORED} | {"is_new": True, "is_deleted": False} | stamp
+            edits[key] = {key_name: key} | {p: pay.get(p) for p in stored} | {"is_new": True, "is_deleted": False} | stamp
             outcomes[a["seq"]] = "ok"
         elif op in ("edit", "delete"):
             if not born or (row is not None and row["is_deleted"]):
                 outcomes[a["seq"]] = "not_found"
                 continue
-            row = row or ({"employee_id": key} | {p: None for p in STORED} | {"is_new": False, "is_deleted": False})
+            row = row or ({key_name: key} | {p: None for p in stored} | {"is_new": False, "is_deleted": False})
             if op == "edit":
-                row.update({p: v for p, v in pay.items() if p in EDITABLE})
+                row.update({p: v for p, v in pay.items() if p in editable})
             else:
                 row["is_deleted"] = True
             row.update(stamp)
