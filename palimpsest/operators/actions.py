@@ -36,9 +36,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest.operators import skew
+from palimpsest.functions.text import as_text
+from palimpsest.operators import ordered, skew
 from palimpsest.operators.payload import read_payload
-from palimpsest.spec import EMPLOYEE, ObjectType, Property
+from palimpsest.session import checkpoint_root
+from palimpsest.spec import EMPLOYEE, ObjectType, Property, spark_type
 
 OPS = ("create", "edit", "revert", "delete")
 OUTCOMES = ("ok", "invalid", "not_found", "no_edit", "no_source", "conflict")
@@ -247,12 +249,13 @@ def state_after(decided: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYE
     return edits
 
 
-def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+def apply_validated(v: DataFrame, source: DataFrame, prior: DataFrame, spec: ObjectType = EMPLOYEE, hot: DataFrame | None = None) -> ActionResult:
     """Apply validated actions (from :func:`validate`) in seq order per key.
 
-    Returns the new edit table and the outcome of every action.
+    Returns the new edit table and the outcome of every action. ``hot`` is
+    as in :func:`decide`.
     """
-    decided = decide(v, source, prior, spec)
+    decided = decide(v, source, prior, spec, hot)
     outcomes = decided.select("seq", "ts", "editor", "op", *spec.keys, "logged_key", "outcome")
     return ActionResult(edits=state_after(decided, prior, spec), outcomes=outcomes)
 
@@ -276,13 +279,60 @@ def apply_actions(
         actions = actions.where(F.col("op").isin(*ops))
     v = validate(actions, spec)
     if materialize:
-        from palimpsest.session import checkpoint_root
-
         checkpoint_root(actions.sparkSession)
         v = v.checkpoint(eager=True)
     return apply_validated(v, source, prior, spec)
 
 
+def restore_edits(durable: DataFrame, actions: DataFrame, source: DataFrame, spec: ObjectType = EMPLOYEE) -> ActionResult:
+    """Rebuild a lost live edit table from its durable copy and the action log.
+
+    Durable rows hold every action up to their ``src_updated_at``
+    (``synced_at`` where that is null), so each key replays only its later
+    actions on top; keys without a durable row replay them all. The result
+    depends on nothing else, so restoring again gives the same table.
+    """
+    keys = list(spec.keys)
+    prior = durable.select(
+        *keys, *spec.stored, "is_new", "is_deleted", "editor", F.coalesce("src_updated_at", "synced_at").alias("updated_at")
+    )
+    checkpoint_root(actions.sparkSession)
+    v = validate(actions, spec).checkpoint()
+    hot = skew.hot_keys(v.select(*keys), keys)
+    held = prior.select(*keys, F.col("updated_at").alias("held_until"))
+    later = skew.salted_join(v, held, keys, hot, "seq").where("held_until IS NULL OR held_until < ts").drop("held_until")
+    return apply_validated(later, source, prior, spec, hot)
+
+
+def overwritten_edits(decided: DataFrame, within: str = "INTERVAL 1 DAY", properties=("salary", "status"), spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """Edits that another editor replaced by a different value soon after.
+
+    ``decided`` are actions with their outcome and payload (:func:`decide`).
+    A touch is an accepted edit that gives a property or a revert that names
+    it; each is compared with the next touch of the same key and property,
+    at most ``within`` away. Values are text, null for a revert. The rows of
+    hot keys are cut into ranges (:mod:`palimpsest.operators.ordered`).
+    """
+    keys = [*spec.keys, "property"]
+    op = F.col("op")
+    touches = [
+        F.struct(
+            F.lit(p).alias("property"),
+            F.when(op == "edit", as_text(F.col(f"n_{p}"), spark_type(spec.prop(p).dtype))).alias("value"),
+            F.coalesce(F.when(op == "edit", F.col(f"n_{p}").isNotNull()).when(op == "revert", F.col("property") == p), F.lit(False)).alias("touched"),
+        )
+        for p in properties
+    ]
+    checkpoint_root(decided.sparkSession)
+    rows = decided.where("outcome = 'ok'").select(*spec.keys, "seq", "ts", "editor", F.explode(F.array(*touches)).alias("t")).where("t.touched")
+    rows = rows.select(*spec.keys, "t.property", "t.value", "seq", "ts", "editor").checkpoint()
+    near = ordered.with_neighbour(ordered.with_ranges(rows, keys, "seq"), keys, "seq", ["seq", "ts", "editor", "value"], "next", after=True)
+    replaced = ~F.col("editor").eqNullSafe(F.col("next.editor")) & ~F.col("value").eqNullSafe(F.col("next.value"))
+    soon = F.expr(f"next.ts BETWEEN ts - {within} AND ts + {within}")
+    following = [F.col(f"next.{c}").alias(f"next_{c}") for c in ("seq", "editor", "value")]
+    return near.where(F.col("next").isNotNull() & replaced & soon).select(*keys, "seq", "editor", "value", *following)
+
+
 def no_edits(spark: SparkSession, spec: ObjectType) -> DataFrame:
     """The live edit table of a type that nobody has edited yet."""
     return spark.createDataFrame([], spec.live_schema())

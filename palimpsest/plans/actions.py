@@ -56,6 +56,18 @@ def apply_object_log(log: DataFrame, source: DataFrame, spec: ObjectType, prior:
     return act.ActionResult(edits=write_table(act.state_after(decided, prior, spec), f"{out}/edits"), outcomes=decided)
 
 
+def restore_live_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the live edit table from the durable edits and later actions, write it and read it back."""
+    edits = act.restore_edits(views.durable_edits(spark, root), action_log(spark, root), views.base(spark, root)).edits
+    return write_table(edits, f"{out or work_path(spark, 'restored-edits')}/employee_write")
+
+
+def overwritten_edits(spark: SparkSession, root: str, within: str = "INTERVAL 1 DAY") -> DataFrame:
+    """Salary and status edits that another editor replaced by a different value within a time."""
+    v = write_table(act.validate(action_log(spark, root)), f"{work_path(spark, 'overwritten-edits')}/validated")
+    return act.overwritten_edits(act.decide(v, views.base(spark, root), views.live_edits(spark, root)), within)
+
+
 def action_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The outcome of every distinct logged action, with its resolved target key."""
     return apply_log(spark, root).outcomes.select("seq", "op", "logged_key", "employee_id", "outcome")

@@ -8,9 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from palimpsest.operators import actions as act
 from palimpsest.operators import ordered, skew
 from palimpsest.operators import source as src
+from palimpsest.plans import actions as plans
 from palimpsest.spec import EMPLOYEE
+from tests import model
 
 T0 = dt.datetime(2026, 2, 1)
 FEED = (
@@ -72,3 +75,69 @@ def test_rows_of_a_hot_key_are_cut_into_ranges(spark, hot):
         assert [r.before.seq if r.before else None for r in own] == [None] + [r.seq for r in own[:-1]]
     largest = near.groupBy("k", ordered.RANGE).count().agg(F.max("count")).first()[0]
     assert largest < 30 if hot else largest == 800
+
+
+def tables(spark, root):
+    """The tables of a folder as dictionaries."""
+    def read(name):
+        return [r.asDict() for r in spark.read.parquet(f"{root}/{name}.parquet").collect()]
+
+    source = {r["employee_id"] for r in read("employee_base")}
+    return read("employee_actions"), source, {r["employee_id"]: r for r in read("employee_write")}, read("employee_app_changes")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restored_edits_equal_the_model(spark, data_root, folder, tmp_path):
+    log, source, _, durable = tables(spark, f"{data_root}/{folder}")
+    prior = {}
+    for r in durable:
+        r["updated_at"] = r.pop("src_updated_at") or r["synced_at"]
+        del r["synced_at"]
+        prior[r["employee_id"]] = r
+
+    def held(a):
+        key = a["employee_id"] if a["employee_id"] is not None or a["op"] != "create" else f"app-{a['seq']}"
+        return key in prior and prior[key]["updated_at"] >= a["ts"]
+
+    want, _ = model.apply([a for a in log if not held(a)], source, prior)
+    for _ in range(2):  # a second run changes nothing
+        got = plans.restore_live_edits(spark, f"{data_root}/{folder}", str(tmp_path))
+        assert got.columns == [f.name for f in EMPLOYEE.live_schema()]
+        assert {r["employee_id"]: r.asDict() for r in got.collect()} == want
+        assert got.count() == len(want)
+
+
+def overwritten(log, source, prior, within=dt.timedelta(days=1)):
+    """Walk the accepted touches of each employee and property in order."""
+    _, outcomes = model.apply(log, source, prior)
+    touches = defaultdict(list)
+    for seq, a in sorted({a["seq"]: a for a in log}.items()):
+        if outcomes[seq] == "ok" and a["op"] in ("edit", "revert"):
+            given = model.validate(a)[1]
+            for p in ("salary", "status"):
+                if p in given or (a["op"] == "revert" and a["property"] == p):
+                    value = str(given[p]) if p in given else None
+                    touches[a["employee_id"], p].append((seq, a["editor"], value, a["ts"]))
+    for key, own in touches.items():
+        for x, y in zip(own, own[1:]):
+            if x[1] != y[1] and x[2] != y[2] and abs(y[3] - x[3]) <= within:
+                yield (*key, *x[:3], *y[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_overwritten_edits_equal_a_walk_over_all(spark, data_root, folder, hot):
+    log, source, prior, _ = tables(spark, f"{data_root}/{folder}")
+    got = sorted(map(tuple, plans.overwritten_edits(spark, f"{data_root}/{folder}").collect()), key=str)
+    want = sorted(overwritten(log, source, prior), key=str)
+    assert got == want
+    assert want
+
+
+def test_ends_of_the_time_limit(spark):
+    """An edit exactly a day later counts, one a microsecond later does not."""
+    day = dt.timedelta(days=1)
+    rows = [("e1", T0), ("e1", T0 + day), ("e1", T0 + 2 * day + dt.timedelta(microseconds=1))]
+    decided = [(k, i, ts, f"u{i}", "edit", "ok", None, Decimal(i), None) for i, (k, ts) in enumerate(rows)]
+    schema = "employee_id string, seq long, ts timestamp, editor string, op string, outcome string, property string, n_salary decimal(12,2), n_status string"
+    got = act.overwritten_edits(spark.createDataFrame(decided, schema)).collect()
+    assert [tuple(r) for r in got] == [("e1", "salary", 0, "u0", "0.00", 1, "u1", "1.00")]
