@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,11 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
+def strip_term(term: str | None) -> str:
+    """``strip_ws`` for a search term."""
+    return re.sub(_EDGE_WS, "", term or "")
+
+
 def like_pattern(term: str) -> str:
     """A LIKE pattern matching ``term`` anywhere in a value (use with ``ilike``).
 
@@ -22,10 +29,7 @@ def like_pattern(term: str) -> str:
     backslash included, is literal. The term is trimmed first; Spark's
     ``trim`` semantics are not used because they leave tabs.
     """
-    import re
-
-    t = re.sub(r"^[ \t\n\r\x0b\f]+|[ \t\n\r\x0b\f]+$", "", term or "")
-    return "%" + t.replace("\\", "\\\\") + "%"
+    return "%" + strip_term(term).replace("\\", "\\\\") + "%"
 
 
 def as_text(c: Column, dtype: T.DataType) -> Column:
