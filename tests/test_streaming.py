@@ -40,6 +40,13 @@ def release(paths, live):
         (live / p.name).write_bytes(p.read_bytes())
 
 
+def forget_last_commit(checkpoint):
+    """Leave a stream as if it had stopped after writing its last batch and before noting that."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def sorted_rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
@@ -127,3 +134,61 @@ def test_edit_sync_stream_equals_one_merge(spark, sf001, tmp_path):
     want = ed.merge_edits(start, write, None)
     cols = [c for c in want.columns if c != "synced_at"]
     assert sorted_rows(got, cols) == sorted_rows(want, cols)
+
+
+def test_replayed_sync_batch_changes_nothing(spark, sf001, tmp_path):
+    """Also between two compactions, and with the sync times of the first run."""
+    aside, live = stage(tmp_path, "write", f"{sf001}/employee_write.parquet", "updated_at", 4)
+    schema = spark.read.parquet(f"{sf001}/employee_write.parquet").schema
+    start = views.durable_edits(spark, sf001)
+    sink, cp = str(tmp_path / "durable"), tmp_path / "cp"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(live))
+        jobs.start_edit_sync(stream, start, sink, str(cp), DRAIN).awaitTermination()
+        return sorted_rows(jobs.read_versioned(spark, sink, start), start.columns)
+
+    release(aside[:3], live)
+    before = run()
+    jobs.compact_versioned(spark, sink, start)
+    assert sorted_rows(jobs.read_versioned(spark, sink, start), start.columns) == before
+    forget_last_commit(cp)
+    assert run() == before
+    release(aside[3:], live)
+    after = run()
+    jobs.compact_versioned(spark, sink, start)
+    forget_last_commit(cp)
+    assert run() == after != before
+
+
+def test_batches_write_only_the_keys_they_change(spark, sf001, tmp_path):
+    write = spark.read.parquet(f"{sf001}/employee_write.parquet")
+    start = views.durable_edits(spark, sf001)
+    live, sink = tmp_path / "in", tmp_path / "durable"
+    some = write.orderBy("employee_id").limit(20)
+    some.coalesce(1).write.parquet(str(live))
+    jobs.start_edit_sync(spark.readStream.schema(write.schema).parquet(str(live)), start, str(sink), str(tmp_path / "cp"), DRAIN).awaitTermination()
+    stored = spark.read.parquet(f"{sink}/batch=0")
+    changed = ed.merged_keys(start, some)
+    assert sorted_rows(stored, ["employee_id"]) == sorted_rows(changed, ["employee_id"])
+    assert 0 < stored.count() < start.count()
+
+
+def test_replayed_action_batch_changes_nothing(spark, sf001, tmp_path):
+    aside, live = stage(tmp_path, "actions", f"{sf001}/employee_actions.parquet", "arrived_at", 3)
+    log = spark.read.parquet(f"{sf001}/employee_actions.parquet")
+    source_keys = views.base(spark, sf001).select("employee_id").distinct()
+    start = views.live_edits(spark, sf001)
+    work, cp = str(tmp_path / "work"), tmp_path / "cp"
+
+    def run():
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(str(live))
+        jobs.start_action_apply(stream, source_keys, start, work, str(cp), DRAIN).awaitTermination()
+
+    release(aside, live)
+    run()
+    jobs.compact_versioned(spark, f"{work}/state", start)
+    forget_last_commit(cp)
+    run()
+    want = act.apply_actions(log, views.base(spark, sf001), start).edits
+    assert sorted_rows(jobs.read_versioned(spark, f"{work}/state", start), start.columns) == sorted_rows(want, start.columns)
