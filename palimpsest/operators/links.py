@@ -15,13 +15,15 @@ in the visible state a create is a no-op, in the hidden state a delete is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.functions.parse import iso_date_ok, parse_iso_date
 from palimpsest.functions.text import strip_ws
+from palimpsest.operators import ordered
 from palimpsest.operators.actions import OPS, ActionResult, distinct_actions
 from palimpsest.operators.reconcile import join_pairs, latest_rows, not_tombstoned, resolved
+from palimpsest.session import checkpoint_root
 from palimpsest.spec import ASSIGNMENT, LinkType
 
 
@@ -133,9 +135,16 @@ def apply_link_actions(
     right_keys: DataFrame,
     link: LinkType = ASSIGNMENT,
 ) -> ActionResult:
-    """Apply link create, edit, revert and delete actions in seq order per pair."""
+    """Apply link create, edit, revert and delete actions in seq order per pair.
+
+    A link can be made again after it was removed, so what an action finds
+    is set by the last create or delete before it. The actions of a pair
+    with very many are cut into ranges of seq, each of which takes over the
+    state that the earlier ones leave (:mod:`palimpsest.operators.ordered`).
+    """
     keys = link.keys
-    v = validate_link_actions(actions, link)
+    checkpoint_root(actions.sparkSession)
+    v = ordered.with_ranges(validate_link_actions(actions, link).checkpoint(), keys, "seq")
     seq, op, valid = F.col("seq"), F.col("op"), F.col("valid")
     src_pairs = base.select(*keys).distinct().withColumn("in_base", F.lit(True))
     prior = edits.select(*keys, F.lit(True).alias("has_row0"), F.col("is_deleted").alias("is_deleted0"))
@@ -151,15 +160,14 @@ def apply_link_actions(
             & ~F.coalesce("is_deleted0", F.lit(False)),
         }
     )
-    w = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     event = F.when(valid & (op == "create") & F.col("ends_ok"), F.lit(True)).when(valid & (op == "delete"), F.lit(False))
-    t = t.withColumn("vis", F.coalesce(F.last(event, ignorenulls=True).over(w), F.col("init_vis")))
+    t = ordered.with_last_before(t, keys, "seq", event, "vis").withColumn("vis", F.coalesce("vis", "init_vis"))
     vis = F.col("vis")
     accepted = valid & (
         ((op == "create") & ~vis & F.col("ends_ok")) | (op.isin("edit", "delete") & vis)
     )
-    t = t.withColumn("acc", accepted)
-    has_row = F.col("has_row0") | F.coalesce(F.max(F.col("acc") & (op != "revert")).over(w), F.lit(False))
+    t = ordered.with_last_before(t, keys, "seq", F.when(accepted, F.lit(True)), "wrote")
+    has_row = F.col("has_row0") | F.coalesce("wrote", F.lit(False))
     outcome = (
         F.when(~valid, F.lit("invalid"))
         .when(op == "create", F.when(vis, F.lit("conflict")).when(F.col("ends_ok"), F.lit("ok")).otherwise(F.lit("not_found")))

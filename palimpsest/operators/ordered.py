@@ -1,4 +1,4 @@
-"""The row before or after each row of its key, without gathering a hot key in one task.
+"""What comes before or after each row of its key, without gathering a hot key in one task.
 
 A window over a key sorts all its rows in one task. Here the rows of hot
 keys are first cut into ranges of the order column, and the window runs over
@@ -9,7 +9,7 @@ neighbouring range: one summary row per hot key and range, at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from palimpsest.operators import skew
@@ -40,12 +40,28 @@ def with_neighbour(df: DataFrame, keys: list[str], order: str, columns: list[str
     ``name`` is a struct, null where the key has no such row.
     """
     row = F.struct(*columns)
-    window = Window.partitionBy(*keys, RANGE).orderBy(order)
-    near = df.withColumn(name, (F.lead if after else F.lag)(row).over(window))
+    near = df.withColumn(name, (F.lead if after else F.lag)(row).over(Window.partitionBy(*keys, RANGE).orderBy(order)))
     # What borders on the next range: the first row of the one after, or the last of the one before.
     border = (F.min_by if after else F.max_by)(row, F.col(order))
+    return _with_borders(near, df, keys, name, border, (F.lead if after else F.lag)("__border").over(_by_range(keys)))
+
+
+def with_last_before(df: DataFrame, keys: list[str], order: str, column: Column, name: str) -> DataFrame:
+    """``df`` (from :func:`with_ranges`) with ``name``: the last non-null ``column`` among the earlier rows of its key."""
+    valued = df.withColumn("__value", column)
+    earlier = (Window.unboundedPreceding, -1)
+    near = valued.withColumn(name, F.last("__value", True).over(Window.partitionBy(*keys, RANGE).orderBy(order).rowsBetween(*earlier)))
+    border = F.max_by("__value", F.when(F.col("__value").isNotNull(), F.col(order)))
+    return _with_borders(near, valued, keys, name, border, F.last("__border", True).over(_by_range(keys).rowsBetween(*earlier))).drop("__value")
+
+
+def _by_range(keys: list[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(RANGE)
+
+
+def _with_borders(near: DataFrame, df: DataFrame, keys: list[str], name: str, border: Column, beyond: Column) -> DataFrame:
+    """``near`` with ``name`` filled from other ranges of the same hot key where its own range has nothing."""
     borders = df.where(F.col(RANGE) > 0).groupBy(*keys, RANGE).agg(border.alias("__border"))
-    beyond = (F.lead if after else F.lag)("__border").over(Window.partitionBy(*keys).orderBy(RANGE))
     borders = borders.select(*[F.col(k).alias(f"b__{k}") for k in keys], F.col(RANGE).alias("b__range"), beyond.alias("__beyond"))
     same = [F.col(f"b__{k}").eqNullSafe(F.col(k)) for k in keys] + [F.col("b__range") == F.col(RANGE)]
     joined = near.join(F.broadcast(borders), same, "left")

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from palimpsest.operators import actions as act
+from palimpsest.operators import links as lk
 from palimpsest.operators import ordered, skew
 from palimpsest.operators import source as src
 from palimpsest.plans import actions as plans
 from palimpsest.spec import EMPLOYEE
-from tests import model
+from tests import link_model, model
 
 T0 = dt.datetime(2026, 2, 1)
 FEED = (
@@ -141,3 +142,21 @@ def test_ends_of_the_time_limit(spark):
     schema = "employee_id string, seq long, ts timestamp, editor string, op string, outcome string, property string, n_salary decimal(12,2), n_status string"
     got = act.overwritten_edits(spark.createDataFrame(decided, schema)).collect()
     assert [tuple(r) for r in got] == [("e1", "salary", 0, "u0", "0.00", 1, "u1", "1.00")]
+
+
+def test_actions_of_one_dominant_pair_equal_the_model(spark, hot):
+    rng = random.Random(8)
+    rows = []
+    for seq in range(1, 1501):
+        pair = ("e1", "p1") if seq % 5 else (rng.choice(["e1", "e2", "e9"]), rng.choice(["p1", "p2", "p9"]))
+        op = rng.choice(["create", "delete", "edit", "revert"]) if seq % 90 < 30 else "edit"
+        rows.append((seq, T0 + dt.timedelta(minutes=seq), f"u{seq}", op, *pair, rng.choice([None, "dev", "ops"]), None, rng.choice(["role", "start_date"])))
+    columns = ["seq", "ts", "editor", "op", "employee_id", "project_id", "role", "start_date", "property"]
+    log = spark.createDataFrame(rows, "seq long, ts timestamp, editor string, op string, employee_id string, project_id string, role string, start_date string, property string")
+    base = spark.createDataFrame([("e2", "p2", "dev", None, "r1", T0)], "employee_id string, project_id string, role string, start_date date, _etl_run_id string, _etl_ts timestamp")
+    prior = spark.createDataFrame([], "employee_id string, project_id string, role string, start_date date, is_new boolean, is_deleted boolean, editor string, updated_at timestamp")
+    employees, projects = spark.createDataFrame([("e1",), ("e2",)], "employee_id string"), spark.createDataFrame([("p1",), ("p2",)], "project_id string")
+    got = lk.apply_link_actions(log, base, prior, employees, projects)
+    edits, outcomes = link_model.apply([dict(zip(columns, r)) for r in rows], {("e2", "p2")}, {}, {"e1", "e2"}, {"p1", "p2"})
+    assert {r.seq: r.outcome for r in got.outcomes.collect()} == outcomes
+    assert {(r.employee_id, r.project_id): r.asDict() for r in got.edits.collect()} == edits
