@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.operators import edits as ed
 from palimpsest.operators import reconcile as rc
+from palimpsest.operators import source as src
 from palimpsest.plans import source as source_plans
 from palimpsest.plans import views
 from palimpsest.session import work_path
+from palimpsest.sources import parts
 from palimpsest.sources.tables import read_live_edits, write_table
 from palimpsest.spec import EMPLOYEE
 
@@ -110,33 +112,39 @@ def materialize_objects(spark: SparkSession, root: str, columns=None, path: str
     return materialize(view, path or f"{work_path(spark, 'materialized')}/employee_gold", columns)
 
 
-def refresh_view(stored: DataFrame, new_source: DataFrame, new_durable: DataFrame, changed_keys: DataFrame, path: str) -> DataFrame:
+def refresh_view(path: str, schema, new_source: DataFrame, new_durable: DataFrame, changed_keys: DataFrame) -> DataFrame:
     """Recompute a materialized analytic view only for ``changed_keys``.
 
-    Rows of other keys are carried over; the changed keys are reconciled
-    again from inputs narrowed to those keys by semi joins, and the result
-    is written to ``path``.
+    The view at ``path`` is stored by :func:`parts.write_parts`. Parts
+    without a changed key are neither read nor written. In the others, rows
+    of other keys are carried over, and the changed keys are reconciled again
+    from inputs narrowed to them by semi joins.
     """
+    spark = new_source.sparkSession
     (key,) = EMPLOYEE.keys
     changed = changed_keys.select(key).distinct()
-    carried = stored.join(changed, key, "left_anti")
-    fresh = rc.reconcile(new_source.join(changed, key, "left_semi"), new_durable.join(changed, key, "left_semi"), EMPLOYEE)
-    return write_table(carried.unionByName(fresh.select(*stored.columns)), path)
+    number = len(parts.newest_versions(spark, path))
+    touched = [r.part for r in changed.select(parts.part_of([key], number).alias("part")).distinct().collect()]
+    if touched:
+        carried = parts.read_parts(spark, path, schema, touched).join(changed, key, "left_anti")
+        fresh = rc.reconcile(new_source.join(changed, key, "left_semi"), new_durable.join(changed, key, "left_semi"), EMPLOYEE)
+        only = spark.createDataFrame([(p,) for p in touched], "part int")
+        parts.write_parts(carried.unionByName(fresh.select(*carried.columns)), path, [key], only, number)
+    return parts.read_parts(spark, path, schema)
 
 
 def refresh_materialized(spark: SparkSession, root: str) -> DataFrame:
     """Refresh a materialized view after the refresh batches and the bridge merge, for changed keys only."""
     out = work_path(spark, "materialized-refresh")
-    stored = materialize(views.reconcile(spark, root), f"{out}/start")
+    view = views.reconcile(spark, root)
+    parts.write_parts(view, f"{out}/employee_gold", EMPLOYEE.keys)
     refresh = source_plans.refresh_batches(spark, root)
     new_source = write_table(source_plans.refreshed_source(spark, root), f"{out}/employee_base")
     durable, live = views.durable_edits(spark, root), views.live_edits(spark, root)
-    from palimpsest.operators import source as src
-
     applied = refresh.join(src.rejected_batches(refresh), src.RUN, "left_anti").where("employee_id is not null")
-    changed = applied.select("employee_id").unionByName(ed.merged_keys(durable, live))
+    changed = write_table(applied.select("employee_id").unionByName(ed.merged_keys(durable, live)).distinct(), f"{out}/changed")
     new_durable = write_table(ed.merge_edits(durable, live, BRIDGE_TIME), f"{out}/employee_app_changes")
-    return refresh_view(stored, new_source, new_durable, changed, f"{out}/employee_gold")
+    return refresh_view(f"{out}/employee_gold", view.schema, new_source, new_durable, changed)
 
 
 def redundant_overrides(spark: SparkSession, root: str) -> DataFrame:
