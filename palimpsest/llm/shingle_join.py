@@ -15,6 +15,7 @@ leaves in different components are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,24 @@ def prefix_size(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def size_classes(percent: int) -> list[tuple[int, int]]:
+    """Ranges, in percent, of the smaller set's size to the larger's that similar sets can have; the upper end is left out."""
+    ends = [percent, *(e for e in (90, 98) if e > percent), 101]
+    return list(zip(ends[:-1], ends[1:], strict=True))
+
+
+def least_shared(n: Column, low: int, percent: int) -> Column:
+    """How many prefix shingles a set of ``n`` shares at least with any similar set whose size is within ``low`` percent of its own.
+
+    Similar sets of sizes n and m have percent (n + m) / (100 + percent) shingles
+    in common, and all but percent max(n, m) / 100 of them lie in both prefixes.
+    That is least at either end of the range of m.
+    """
+    t = percent / 100
+    smaller, larger = (t * (1 + r) / (1 + t) - t * max(1, r) for r in (low / 100, 100 / low))
+    return F.greatest(F.lit(1), F.ceil(n * min(smaller, larger) - 1e-6))
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     for block in text_blocks(column):
         found = words(block)
@@ -146,26 +165,34 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     shared = write_table(held.where("b.id < last").select("code", "a", "b"), work_path(spark, "shared-shingles"))
     shared = shared.join(same, shared.a.id == same.a, "left_anti")
 
-    def likely(pairs: DataFrame, shared_codes: Column) -> DataFrame:
-        """Pairs whose prefixes share as many shingles as those of similar sets must."""
+    codes = shared.groupBy("a.id").agg(F.collect_set("code").alias("codes"))
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Pairs near in size whose prefixes share as many shingles as those of similar sets must."""
+        pairs = pairs.where(f"a.id > b.id AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").select("a", "b").distinct()
+        pairs = pairs.join(codes.toDF("x", "of_a"), F.col("a.id") == F.col("x")).join(codes.toDF("y", "of_b"), F.col("b.id") == F.col("y"))
         common = f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}"
         least = F.expr(f"{common} - ({percent} * greatest(a.n, b.n) + 99) div 100 + 1")
-        return pairs.where(shared_codes >= least).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        return pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= least).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
-    near_in_size = f"a.id > b.id AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
-    codes = shared.groupBy("a.id").agg(F.collect_set("code").alias("codes"))
-    first = shared.where(near_in_size).select("a", "b").distinct()
-    first = first.join(codes.toDF("x", "of_a"), F.col("a.id") == F.col("x")).join(codes.toDF("y", "of_b"), F.col("b.id") == F.col("y"))
-    tried = write_table(likely(first, F.size(F.array_intersect("of_a", "of_b"))), work_path(spark, "shingle-pairs"))
+    tried = write_table(likely(shared), work_path(spark, "shingle-pairs"))
     links = write_table(_verify(tried, docs, size, percent).unionByName(same), work_path(spark, "shingle-links"))
     label = connected_components(links)
 
-    # Every shingle that documents of two components share is open, so counting rows per pair counts all they share.
+    # Documents of several components still meet in the shingles of `left`. Sets of nearly equal size must share
+    # many of those, so all but the last few shared ones, put by how many documents hold them, are enough to meet in.
     settled = shared.join(label, shared.a.id == label.node, "left").select("code", "a", F.coalesce("component", "a.id").alias("c"))
-    left = settled.select("*", F.min("c").over(holders).alias("c0"), F.max("c").over(holders).alias("c1")).where("c0 < c1")
-    rest = left.select("code", "a", "c").join(left.select("code", F.col("a").alias("b"), F.col("c").alias("d")), "code")
-    rest = rest.where(f"c <> d AND {near_in_size}").groupBy("a", "b").count()
-    rest = likely(rest, F.col("count")).join(tried, ["a", "b"], "left_anti")
+    left = settled.select("*", F.min("c").over(holders).alias("c0"), F.max("c").over(holders).alias("c1"), F.count("*").over(holders).alias("k")).where("c0 < c1")
+    own = Window.partitionBy("a")
+    left = left.select("code", "a", "c", F.row_number().over(own.orderBy("k", "code")).alias("rank"), F.count("*").over(own).alias("codes"))
+    left = write_table(left, work_path(spark, "open-shingles"))
+    rest = []
+    for low, high in size_classes(percent):
+        some = left.where(F.col("rank") <= F.col("codes") - least_shared(F.col("a.n"), low, percent) + 1)
+        met = some.select("code", "a", "c").join(some.select("code", F.col("a").alias("b"), F.col("c").alias("d")), "code")
+        of_class = f"100 * least(a.n, b.n) >= {low} * greatest(a.n, b.n) AND 100 * least(a.n, b.n) < {high} * greatest(a.n, b.n)"
+        rest.append(met.where(f"c <> d AND a.id > b.id AND {of_class}").select("a", "b"))
+    rest = likely(reduce(DataFrame.unionByName, rest)).join(tried, ["a", "b"], "left_anti")
     rest = write_table(rest, work_path(spark, "shingle-pairs"))
 
     final = connected_components(links.unionByName(_verify(rest, docs, size, percent)))

@@ -53,6 +53,19 @@ def test_components_equal_brute_force(spark):
     assert got == brute(rows)
 
 
+def test_large_group_of_drifted_copies(spark):
+    """Many copies of one text with a few changed or dropped words, of which some are too far from the rest."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        edits = set(rng.sample(range(150), rng.choice([0, 1, 2, 3, 4, 6])))
+        rows.append((i, " ".join(f"x{rng.random()}" if k in edits else w for k, w in enumerate(base[: rng.choice([150, 148, 140, 128])]))))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+    assert 1 < len({c for _, c in got.values()}) < 120
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (7, "a b")], schema)
