@@ -170,8 +170,13 @@ def examples(text: str, rng: random.Random) -> list[tuple[list[list[str]], list[
 
 
 def fit_field(docs: DataFrame, sample: int = SAMPLE) -> Field:
-    """A field fitted on at most ``sample`` documents, the same ones each time."""
-    rows = docs.where("length(text) > 0").select("text").orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+    """A field fitted on at most ``sample`` different texts, the same ones each time.
+
+    Hashes are compared first, so that no other texts are sent to the driver.
+    """
+    texts = docs.where("length(text) > 0").select("text", F.xxhash64("text").alias("mark"))
+    last = texts.select("mark").distinct().orderBy("mark").limit(sample).agg(F.max("mark")).first()[0]
+    rows = texts.where(F.col("mark") <= F.lit(last)).distinct().orderBy("mark", "text").limit(sample).collect()
     rng = random.Random(1)
     return Field().fit([e for r in rows for e in examples(r.text, rng)])
 
