@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -43,20 +44,21 @@ def byte_grams(block: Block, order: int = ORDER) -> np.ndarray:
     return code
 
 
-
-
-def gram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``gram``, ``n`` over the ``text`` column, summed per batch before the shuffle."""
+def gram_counts(texts: DataFrame, order: int = ORDER, by: tuple[str, ...] = ()) -> DataFrame:
+    """``gram``, ``n`` over the ``text`` column, summed per batch before the shuffle; with ``("half",)``, for either half."""
 
     def count(batches):
         for batch in batches:
-            parts = [np.unique(byte_grams(b, order), return_counts=True) for b in text_blocks(batch.column(0))]
-            if parts:
-                grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-                n = np.bincount(where, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+            for half in (0, 1):
+                column = batch.column(0).filter(pc.equal(batch.column(1), half))
+                parts = [np.unique(byte_grams(b, order), return_counts=True) for b in text_blocks(column)]
+                if parts:
+                    grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                    n = np.bincount(where, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), half, np.int32)), pa.array(grams), pa.array(n)], ["half", "gram", "n"])
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = texts.select("text", F.expr(HALF).alias("half")).mapInArrow(count, "half int, gram long, n long")
+    return counted.groupBy(*by, "gram").agg(F.sum("n").alias("n"))
 
 
 def gram_probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -69,7 +71,7 @@ def gram_probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER)
     tables = {order: counts}
     for m in range(order - 1, 0, -1):
         mask = (1 << (8 * m)) - 1
-        tables[m] = tables[m + 1].groupBy(F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.count("*").alias("n"))
+        tables[m] = tables[m + 1].groupBy(F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.count("*").alias("n")).checkpoint()
     out = wanted.withColumn("p", F.lit(1 / 256))
     for m in range(1, order + 1):
         table = tables[m]
@@ -99,7 +101,7 @@ def _packs(docs: DataFrame, order: int) -> DataFrame:
                 held = np.unique(np.concatenate([np.unique(byte_grams(b, order)) for b in _blocks(part, block.bounds)]))
                 name = xxhash.xxh3_128_hexdigest(part + repr(ids.to_pylist()).encode())
                 yield pa.RecordBatch.from_pylist(
-                    [{"pack": name, "ids": ids.to_pylist(), "langs": langs.to_pylist(), "halves": halves.to_pylist(), "bounds": block.bounds.tolist(), "data": zstandard.compress(part, 1), "grams": held.tolist()}],
+                    [{"pack": name, "ids": ids.to_pylist(), "langs": langs.to_pylist(), "halves": halves.to_pylist(), "bounds": block.bounds.tolist(), "data": zstandard.compress(part, 6), "grams": held.tolist()}],
                     schema,
                 )
 
@@ -123,8 +125,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
     packs = _packs(docs, order).checkpoint()
     held = packs.select(F.col("pack").alias("owner"), F.explode("grams").alias("gram"))
     wanted = held.select("gram").distinct().checkpoint()
-    first, second = (gram_probabilities(wanted, gram_counts(trusted.where(f"{HALF} = {k}"), order).checkpoint(), order).withColumnRenamed("p", f"p{k}") for k in (0, 1))
-    known = first.join(second, "gram")
+    counts = gram_counts(trusted, order, ("half",)).checkpoint()
+    first, second = (gram_probabilities(wanted, counts.where(f"half = {k}").select("gram", "n"), order).withColumnRenamed("p", f"p{k}") for k in (0, 1))
+    known = first.join(second, "gram").checkpoint()
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         right = right.sort_values("gram")
