@@ -4,7 +4,8 @@ Records are dealt to shards by ranges of their id and sorted within them. A
 shard is a run of files, each closed at a compressed size. Equal input gives
 equal files: ranges follow from the data, and headers and digests are made anew
 from the payload. Tasks write under temporary names; a rename and then a
-manifest make the archive visible, so a task that runs twice leaves no trace.
+manifest make the archive visible. A task that fails or runs twice leaves only
+a hidden temporary file.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 LEAST_REVISIT = 100
 SHARD_BYTES = 256 << 20
 FILE_BYTES = 64 << 20
-#: Equal-width id ranges whose sizes set the shards.
-RANGES = 4096
+#: Pages whose sizes set the shards, about; with fewer, all do.
+SAMPLE = 1 << 16
 #: The tables hold no fetch time, and the clock would change the files.
 DATE = "1970-01-01T00:00:00Z"
 
@@ -31,6 +32,12 @@ _ID = "urn:page:"
 MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
 
 
+def _uri(folder: str) -> str:
+    """``folder`` as pyarrow names it; Hadoop has other schemes for buckets."""
+    scheme, mark, rest = folder.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else folder
+
+
 def record(page: int | None, url: str | None, payload: bytes, digest: str, size: int, refers: int | None) -> bytes:
     """One WARC record as a gzip member; a revisit has the response's headers and no payload."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -48,21 +55,21 @@ def record(page: int | None, url: str | None, payload: bytes, digest: str, size:
 
 
 def _shards(pages: DataFrame, shard_bytes: int):
-    """Shard of a page as a column: ranges of the id that hold about ``shard_bytes`` each."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return F.lit(0)
-    width = max(1, -(-(high - low + 1) // RANGES))
-    place = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("long")
-    sizes = dict(map(tuple, pages.groupBy(place).agg(F.sum("size")).collect()))
+    """Shard of a page as a column: ranges of the id that hold about ``shard_bytes`` each, however the ids are spread.
+
+    The ranges follow from the sizes of all pages, or of a fixed part of them
+    chosen by hash if there are more than ``SAMPLE``.
+    """
+    part = max(1, pages.count() // SAMPLE)
+    some = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(part)) == 0).groupBy("page_id").agg(F.sum("size")).dropna()
     starts, total = [], shard_bytes
-    for i in sorted(sizes):
+    for page, size in sorted(map(tuple, some.collect())):
         if total >= shard_bytes:
-            starts.append(i)
+            starts.append(page)
             total = 0
-        total += sizes[i]
-    cuts = F.array(*(F.lit(i).cast("long") for i in starts))
-    return F.size(F.filter(cuts, lambda start: start <= place)).cast("long") - 1
+        total += size * part
+    cuts = F.array(*(F.lit(i).cast("long") for i in starts[1:])).cast("array<long>")
+    return F.size(F.filter(cuts, lambda start: F.coalesce(start <= F.col("page_id"), F.lit(False)))).cast("long")
 
 
 def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -75,17 +82,19 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("html"))
     pages = pages.withColumns({"size": F.octet_length("html").cast("long"), "digest": F.sha2("html", 256)})
     shard = _shards(pages.select("page_id", "size"), shard_bytes)
-    first = pages.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-    rows = pages.join(first, "digest", "left").withColumns({"refers": refers, "shard": shard})
-    rows = rows.withColumn("html", F.when(F.col("refers").isNull(), F.col("html")))
-    rows = rows.select("shard", "page_id", "url", "html", "digest", "size", "refers").repartition("shard").sortWithinPartitions("shard", "page_id", "url", "digest")
+    pages = pages.withColumn("shard", shard)
+    repeatable = pages.where(F.col("size") >= LEAST_REVISIT)
+    first = repeatable.groupBy("digest").agg(F.min("page_id").alias("refers"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Each shard is told first which page its repeated payloads refer to, so page bodies are shuffled only once.
+    told = repeatable.select("shard", "digest").distinct().join(first, "digest")
+    rows = pages.withColumn("kind", F.lit(1)).unionByName(told.withColumn("kind", F.lit(0)), allowMissingColumns=True)
+    rows = rows.repartition("shard").sortWithinPartitions("shard", "kind", "page_id", "url", "digest")
     attempt = uuid.uuid4().hex
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(_uri(folder))
         store.create_dir(root, recursive=True)
-        out, now = None, {}
+        out, now, place, first = None, {}, None, {}
 
         def close():
             out.close()
@@ -93,6 +102,13 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
 
         for batch in batches:
             for r in batch.to_pylist():
+                if r["shard"] != place:
+                    place, first = r["shard"], {}
+                if r["kind"] == 0:
+                    first[r["digest"]] = r["refers"]
+                    continue
+                refers = first.get(r["digest"])
+                refers = None if refers == r["page_id"] else refers
                 if out and (r["shard"] != now["shard"] or now["bytes"] >= file_bytes):
                     yield close()
                     out = None
@@ -101,7 +117,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
                     name = f"pages-{r['shard']:06d}-{part:04d}.warc.gz"
                     now = {"shard": r["shard"], "part": part, "file": name, "temporary": f".{name}.{uuid.uuid4().hex}", "records": 0, "bytes": 0, "hash": hashlib.sha256()}
                     out = store.open_output_stream(f"{root}/{now['temporary']}", compression=None)
-                data = record(r["page_id"], r["url"], r["html"] or b"", r["digest"], r["size"], r["refers"])
+                data = record(r["page_id"], r["url"], r["html"] or b"", r["digest"], r["size"], refers)
                 out.write(data)
                 now["hash"].update(data)
                 now["records"] += 1
@@ -110,7 +126,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
             yield close()
 
     def commit(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(_uri(folder))
         for batch in batches:
             for r in batch.to_pylist():
                 if store.get_file_info(f"{root}/{r['temporary']}").type != fs.FileType.NotFound:
@@ -148,7 +164,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(_uri(folder))
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows, size = [], 0

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from palimpsest.llm.warc import read_archive, write_archive
+from palimpsest.llm.warc import _uri, read_archive, write_archive
 
 SCHEMA = "html string, page_id long, digest int, url string"
 
@@ -36,3 +36,14 @@ def test_round_trip_and_equal_files(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     folder = f"file://{tmp_path}/none"
     assert read_archive(write_archive(spark.createDataFrame([], SCHEMA), folder), folder).count() == 0
+
+
+def test_one_far_off_id_does_not_gather_the_others(spark, tmp_path):
+    rows = [("y" * 1000 + str(i), i, 0, "v") for i in range(100)] + [("far", 2**60, 0, "v")]
+    manifest = write_archive(spark.createDataFrame(rows, SCHEMA), f"file://{tmp_path}/far", 10_000).collect()
+    assert len({r.file[:12] for r in manifest}) >= 8
+    assert max(r.records for r in manifest) <= 15
+
+
+def test_bucket_names_of_hadoop_are_understood():
+    assert [_uri(x) for x in ("s3a://bucket/a", "file:///a", "/a")] == ["s3://bucket/a", "file:///a", "/a"]
