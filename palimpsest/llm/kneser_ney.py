@@ -24,7 +24,7 @@ from palimpsest.llm.labelled import with_ids
 from palimpsest.session import checkpoint_root
 
 ORDER = 4
-PACK_BYTES = 8 << 20
+PACK_BYTES = 32 << 20
 #: A document is kept up to this quantile of the perplexity of trusted documents of its language.
 QUANTILE = 0.99
 #: Trusted text is split by its content into halves, so that each is judged by a model that has not seen it.
@@ -99,16 +99,16 @@ def _packs(docs: DataFrame, order: int) -> DataFrame:
                 ids, langs, halves = (batch.column(i).slice(block.first, n) for i in (0, 2, 3))
                 part = block.data.tobytes()
                 held = np.unique(np.concatenate([np.unique(byte_grams(b, order)) for b in _blocks(part, block.bounds)]))
-                name = xxhash.xxh3_128_hexdigest(part + repr(ids.to_pylist()).encode())
+                name = xxhash.xxh3_64_intdigest(part + repr(ids.to_pylist()).encode()) - 2**63
                 yield pa.RecordBatch.from_pylist(
                     [{"pack": name, "ids": ids.to_pylist(), "langs": langs.to_pylist(), "halves": halves.to_pylist(), "bounds": block.bounds.tolist(), "data": zstandard.compress(part, 6), "grams": held.tolist()}],
                     schema,
                 )
 
     longs = pa.list_(pa.int64())
-    schema = pa.schema([("pack", pa.string()), ("ids", longs), ("langs", pa.list_(pa.string())), ("halves", longs), ("bounds", longs), ("data", pa.binary()), ("grams", longs)])
+    schema = pa.schema([("pack", pa.int64()), ("ids", longs), ("langs", pa.list_(pa.string())), ("halves", longs), ("bounds", longs), ("data", pa.binary()), ("grams", longs)])
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"), F.expr(HALF))
-    return rows.mapInArrow(pack, "pack string, ids array<long>, langs array<string>, halves array<long>, bounds array<long>, data binary, grams array<long>")
+    return rows.mapInArrow(pack, "pack long, ids array<long>, langs array<string>, halves array<long>, bounds array<long>, data binary, grams array<long>")
 
 
 def _blocks(data: bytes, bounds: np.ndarray) -> Iterator[Block]:
