@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,6 +304,41 @@ def restore_edits(durable: DataFrame, actions: DataFrame, source: DataFrame, spe
     return apply_validated(later, source, prior, spec, hot)
 
 
+def undo_edits(actions: DataFrame, source: DataFrame, prior: DataFrame, undone: Column, at, spec: ObjectType = EMPLOYEE) -> DataFrame:
+    """The live edit table after ``actions``, corrected as if those that ``undone`` selects had not been made.
+
+    Only keys that such an action names can differ, so only their actions are
+    applied a second time. No edit row is removed: an object that would not
+    exist becomes a tombstone, and an edit row that would not exist loses its
+    overrides. Corrected rows are stamped with the editor ``undo`` and ``at``,
+    so that a later merge carries them on; all others stay whole.
+    """
+    keys = list(spec.keys)
+    values = [*spec.stored, "is_new", "is_deleted"]
+    checkpoint_root(actions.sparkSession)
+    v = validate(actions, spec).withColumn("undone", F.coalesce(undone, F.lit(False))).checkpoint()
+    named = v.where("undone").select(*keys).distinct()
+    others = v.where("NOT undone").join(named, keys, "left_semi")
+    actual = apply_validated(v, source, prior, spec).edits
+    wanted = apply_validated(others, source, prior.join(named, keys, "left_semi"), spec).edits
+    wanted = wanted.select(*keys, F.lit(True).alias("w__in"), *[F.col(c).alias(f"w__{c}") for c in values])
+
+    # Keys that nobody's undone action names keep their row; the others take the wanted one.
+    j = actual.join(named.withColumn("named", F.lit(True)), keys, "left").join(wanted, keys, "left")
+    there, gone = F.col("w__in").isNotNull(), F.col("named") & F.col("w__in").isNull()
+    right = {p: F.when(there, F.col(f"w__{p}")).when(gone & ~F.col("is_new"), F.lit(None)).otherwise(F.col(p)) for p in spec.stored}
+    right["is_new"] = F.when(there, F.col("w__is_new")).otherwise(F.col("is_new"))
+    right["is_deleted"] = F.when(there, F.col("w__is_deleted")).when(gone, F.col("is_new")).otherwise(F.col("is_deleted"))
+    corrected = j.withColumns({f"r__{c}": right[c] for c in values})
+    changed = ~reduce(and_, [F.col(c).eqNullSafe(F.col(f"r__{c}")) for c in values])
+    return corrected.select(
+        *keys,
+        *[F.col(f"r__{c}").alias(c) for c in values],
+        F.when(changed, F.lit("undo")).otherwise(F.col("editor")).alias("editor"),
+        F.when(changed, F.lit(at).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+
+
 def overwritten_edits(decided: DataFrame, within: str = "INTERVAL 1 DAY", properties=("salary", "status"), spec: ObjectType = EMPLOYEE) -> DataFrame:
     """Edits that another editor replaced by a different value soon after.
 

@@ -17,6 +17,8 @@ from palimpsest.spec import EMPLOYEE, ObjectType
 from palimpsest.streaming.sinks import latest_version
 
 UTC = dt.timezone.utc
+UNDO_SPAN = (dt.datetime(2026, 2, 9, tzinfo=UTC), dt.datetime(2026, 2, 16, tzinfo=UTC))
+UNDO_TIME = dt.datetime(2026, 3, 3, tzinfo=UTC)
 
 
 def action_log(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +64,13 @@ def restore_live_edits(spark: SparkSession, root: str, out: str | None = None) -
     return write_table(edits, f"{out or work_path(spark, 'restored-edits')}/employee_write")
 
 
+def undo_editor(spark: SparkSession, root: str, editor: str = "u00002@staff.test", span=UNDO_SPAN, at: dt.datetime = UNDO_TIME, out: str | None = None) -> DataFrame:
+    """The live edits with everything undone that one editor did in a period, written and read back."""
+    theirs = (F.col("editor") == editor) & (F.col("ts") >= F.lit(span[0])) & (F.col("ts") < F.lit(span[1]))
+    edits = act.undo_edits(action_log(spark, root), views.base(spark, root), views.live_edits(spark, root), theirs, at)
+    return write_table(edits, f"{out or work_path(spark, 'undone-edits')}/employee_write")
+
+
 def overwritten_edits(spark: SparkSession, root: str, within: str = "INTERVAL 1 DAY") -> DataFrame:
     """Salary and status edits that another editor replaced by a different value within a time."""
     v = write_table(act.validate(action_log(spark, root)), f"{work_path(spark, 'overwritten-edits')}/validated")
@@ -102,7 +111,7 @@ def check_targets(spark: SparkSession, root: str) -> DataFrame:
 def objects_as_of(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 2, 16, tzinfo=UTC)) -> DataFrame:
     """The analytic view rebuilt from the actions strictly before ``as_of``."""
     log = action_log(spark, root).where(F.col("ts") < F.lit(as_of))
-    edits = apply_log(spark, root, log=log).edits
+    edits = write_table(apply_log(spark, root, log=log).edits, f"{work_path(spark, 'edits-as-of')}/employee_write")
     return rc.reconcile(views.base(spark, root), edits, EMPLOYEE)
 
 

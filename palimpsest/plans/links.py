@@ -140,6 +140,7 @@ def fk_link_edits(spark: SparkSession, root: str) -> DataFrame:
             "n_status": F.lit(None).cast("string"),
         }
     ).drop("dep_ok")
+    v = write_table(v, f"{work_path(spark, 'fk-link')}/validated")
     return act.apply_validated(v, views.base(spark, root), views.live_edits(spark, root)).edits
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.operators import query as q
+from palimpsest.operators import reconcile as rc
 from palimpsest.plans import links, views
 from palimpsest.sources.tables import scan
+from palimpsest.spec import EMPLOYEE
 
 DEFAULT_TERMS = ("ember", "ÑU", "042", "_", "%")
 DEFAULT_LOOKUP = ("emp-0000000042", "emp-0000000001", "EMP-0000000001", "emp-9999999999")
@@ -31,7 +33,11 @@ def get_objects(spark: SparkSession, root: str, keys=None) -> DataFrame:
     if keys is None:
         fixed = spark.createDataFrame([(k,) for k in DEFAULT_LOOKUP], "employee_id string")
         keys = fixed.unionByName(live.where(F.col("employee_id").startswith("app-")).select("employee_id"))
-    return q.get_objects(views.employee_mirror(spark, root), live, keys)
+    source = views.base(spark, root)
+    if isinstance(keys, DataFrame):
+        # Only the wanted rows of the source are reduced to the latest of each key.
+        source = source.join(keys.select(F.col(keys.columns[0]).alias("employee_id")), "employee_id", "left_semi")
+    return q.get_objects(rc.mirror(source, EMPLOYEE), live, keys)
 
 
 def search_all_objects(spark: SparkSession, root: str, terms=DEFAULT_TERMS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -160,3 +160,27 @@ def test_actions_of_one_dominant_pair_equal_the_model(spark, hot):
     edits, outcomes = link_model.apply([dict(zip(columns, r)) for r in rows], {("e2", "p2")}, {}, {"e1", "e2"}, {"p1", "p2"})
     assert {r.seq: r.outcome for r in got.outcomes.collect()} == outcomes
     assert {(r.employee_id, r.project_id): r.asDict() for r in got.edits.collect()} == edits
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_undone_edits_equal_the_model(spark, data_root, folder):
+    log, source, prior, _ = tables(spark, f"{data_root}/{folder}")
+    # The editor with the most actions in the period.
+    start, end = (t.replace(tzinfo=None) for t in plans.UNDO_SPAN)
+    busy = Counter(a["editor"] for a in log if a["editor"] and start <= a["ts"] < end).most_common(1)[0][0]
+    actual, _ = model.apply(log, source, prior)
+    wanted, _ = model.apply([a for a in log if not (a["editor"] == busy and start <= a["ts"] < end)], source, prior)
+    want = {}
+    for key, row in actual.items():
+        right = {c: v for c, v in row.items() if c not in ("editor", "updated_at")}
+        if key in wanted:
+            right |= {c: wanted[key][c] for c in right}
+        elif row["is_new"]:
+            right["is_deleted"] = True
+        else:
+            right |= dict.fromkeys(model.STORED) | {"is_deleted": False}
+        same = all(row[c] == v for c, v in right.items())
+        want[key] = right | ({"editor": row["editor"], "updated_at": row["updated_at"]} if same else {"editor": "undo", "updated_at": plans.UNDO_TIME.replace(tzinfo=None)})
+    got = {r["employee_id"]: r.asDict() for r in plans.undo_editor(spark, f"{data_root}/{folder}", busy).collect()}
+    assert got == want
+    assert any(r["editor"] == "undo" for r in got.values())
