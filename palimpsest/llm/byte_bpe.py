@@ -114,7 +114,7 @@ def encode(docs: DataFrame, pieces: list[bytes], text: str = "text", ids: str =
         encoder = Encoder(pieces, model)
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for block in text_blocks(batch.column(at), 4 << 20):
+            for block in text_blocks(batch.column(at)):
                 part = batch.slice(block.first, len(block.bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(encoder.encode([t or "" for t in part.column(at).to_pylist()]), pa.binary())], [*batch.schema.names, ids]
