@@ -24,7 +24,7 @@ from palimpsest.llm.labelled import with_ids
 from palimpsest.session import checkpoint_root
 
 ORDER = 4
-PACK_BYTES = 32 << 20
+PACK_BYTES = 16 << 20
 #: A document is kept up to this quantile of the perplexity of trusted documents of its language.
 QUANTILE = 0.99
 #: Trusted text is split by its content into halves, so that each is judged by a model that has not seen it.
@@ -127,11 +127,11 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
     wanted = held.select("gram").distinct().checkpoint()
     counts = gram_counts(trusted, order, ("half",)).checkpoint()
     first, second = (gram_probabilities(wanted, counts.where(f"half = {k}").select("gram", "n"), order).withColumnRenamed("p", f"p{k}") for k in (0, 1))
-    known = first.join(second, "gram").checkpoint()
+    known = first.join(second, "gram").select("gram", F.col("p0").cast("float"), F.col("p1").cast("float")).checkpoint()
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         right = right.sort_values("gram")
-        grams, surprise = right["gram"].to_numpy(), -np.log(right[["p0", "p1"]].to_numpy())
+        grams, surprise = right["gram"].to_numpy(), -np.log(right[["p0", "p1"]].to_numpy(float))
         parts = []
         for row in left.drop_duplicates("pack").itertuples():
             means = []
