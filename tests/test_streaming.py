@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from palimpsest.operators import actions as act
 from palimpsest.operators import edits as ed
 from palimpsest.operators import source as src
-from palimpsest.plans import views
+from palimpsest.plans import streams, views
 from palimpsest.spec import EMPLOYEE
 from palimpsest.streaming import jobs
 
@@ -192,3 +192,12 @@ def test_replayed_action_batch_changes_nothing(spark, sf001, tmp_path):
     run()
     want = act.apply_actions(log, views.base(spark, sf001), start).edits
     assert sorted_rows(jobs.read_versioned(spark, f"{work}/state", start), start.columns) == sorted_rows(want, start.columns)
+
+
+def test_a_backlog_of_small_files_is_few_batches(spark, sf001, tmp_path):
+    split_by_arrival(f"{sf001}/employee_feed.parquet", "changed_at", tmp_path / "employee_feed.parquet", 5)
+    seen = []
+    stream = streams.table_stream(spark, str(tmp_path), "employee_feed")
+    write = stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", str(tmp_path / "cp"))
+    write.trigger(**DRAIN).start().awaitTermination()
+    assert seen == [spark.read.parquet(f"{sf001}/employee_feed.parquet").count()]
