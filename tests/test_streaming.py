@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from palimpsest.operators import actions as act
 from palimpsest.operators import edits as ed
+from palimpsest.operators import skew
 from palimpsest.operators import source as src
 from palimpsest.plans import streams, views
 from palimpsest.spec import EMPLOYEE
-from palimpsest.streaming import jobs
+from palimpsest.streaming import jobs, sinks
 
 DRAIN = {"availableNow": True}
 
@@ -201,3 +202,16 @@ def test_a_backlog_of_small_files_is_few_batches(spark, sf001, tmp_path):
     write = stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", str(tmp_path / "cp"))
     write.trigger(**DRAIN).start().awaitTermination()
     assert seen == [spark.read.parquet(f"{sf001}/employee_feed.parquet").count()]
+
+
+def test_state_so_far_is_not_broadcast(spark, tmp_path):
+    start = spark.createDataFrame([("a", 1), ("b", 1), ("b", 1), (None, 1)], "k string, v int")
+    sinks.write_changes(spark.createDataFrame([("a", 2), ("c", 2)], start.schema), str(tmp_path), 0)
+    sinks.write_changes(spark.createDataFrame([("a", 3)], start.schema), str(tmp_path), 1)
+    now = sinks.read_current(spark, str(tmp_path), start, ["k"])
+    assert sorted_rows(now, ["k", "v"]) == [("a", 3), ("b", 1), ("b", 1), ("c", 2), (None, 1)]
+    hot = spark.createDataFrame([("b", True)], "k string, __hot boolean")
+    joined = skew.salted_join(start, now.distinct().withColumnRenamed("v", "w"), ["k"], hot, "v")
+    assert sorted_rows(joined, ["k", "v", "w"]) == [("a", 1, 3), ("b", 1, 1), ("b", 1, 1), (None, 1, None)]
+    for df in (now, joined.drop("v")):
+        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
