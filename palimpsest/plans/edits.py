@@ -118,7 +118,8 @@ def refresh_view(path: str, schema, new_source: DataFrame, new_durable: DataFram
     The view at ``path`` is stored by :func:`parts.write_parts`. Parts
     without a changed key are neither read nor written. In the others, rows
     of other keys are carried over, and the changed keys are reconciled again
-    from inputs narrowed to them by semi joins.
+    from inputs narrowed to them by semi joins. The narrowed inputs and the
+    new rows are stored on the way, so that no task sorts for all joins at once.
     """
     spark = new_source.sparkSession
     (key,) = EMPLOYEE.keys
@@ -126,8 +127,11 @@ def refresh_view(path: str, schema, new_source: DataFrame, new_durable: DataFram
     number = len(parts.newest_versions(spark, path))
     touched = [r.part for r in changed.select(parts.part_of([key], number).alias("part")).distinct().collect()]
     if touched:
+        out = work_path(spark, "refreshed-keys")
+        source = write_table(new_source.select(key, *EMPLOYEE.stored).join(changed, key, "left_semi"), f"{out}/source")
+        durable = write_table(new_durable.join(changed, key, "left_semi"), f"{out}/durable")
+        fresh = write_table(rc.reconcile(source, durable, EMPLOYEE), f"{out}/fresh")
         carried = parts.read_parts(spark, path, schema, touched).join(changed, key, "left_anti")
-        fresh = rc.reconcile(new_source.join(changed, key, "left_semi"), new_durable.join(changed, key, "left_semi"), EMPLOYEE)
         only = spark.createDataFrame([(p,) for p in touched], "part int")
         parts.write_parts(carried.unionByName(fresh.select(*carried.columns)), path, [key], only, number)
     return parts.read_parts(spark, path, schema)

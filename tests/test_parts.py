@@ -28,6 +28,17 @@ def test_refresh_rewrites_only_parts_with_a_changed_key(spark, sf001, tmp_path):
     assert {p for p in after if after[p] != before[p]} == touched
 
 
+def test_refresh_stores_its_steps_so_that_no_task_sorts_for_many_joins(spark, sf001, tmp_path, monkeypatch):
+    base, durable, path = views.base(spark, sf001), views.durable_edits(spark, sf001), str(tmp_path / "gold")
+    view = rc.reconcile(base, durable, EMPLOYEE)
+    parts.write_parts(view, path, ["employee_id"])
+    written, write = [], parts.write_parts
+    monkeypatch.setattr(parts, "write_parts", lambda rows, *rest: (written.append(rows), write(rows, *rest)))
+    edits.refresh_view(path, view.schema, base, durable, durable)
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(written) == 1 and plan.count("Join ") == 1
+
+
 def test_part_that_loses_its_rows_and_unfinished_write(spark, tmp_path):
     path, schema = str(tmp_path / "t"), "k string, n int"
     assert parts.read_parts(spark, path, schema).count() == 0
