@@ -29,6 +29,9 @@ SIZE = 50
 GRAM = 16
 #: Bytes of text whose suffixes make one bucket, on average.
 BUCKET_BYTES = 4 << 20
+#: Bytes of text whose suffixes are chosen at a time, and strings of a bucket compared at a time: they bound a task's memory.
+PIECE_BYTES = 1 << 19
+STRINGS = 1 << 20
 #: Documents read for the splitters, which decide balance only.
 SAMPLE = 2000
 
@@ -74,6 +77,17 @@ def stretches(block: Block, size: int = SIZE) -> dict[str, np.ndarray]:
     return {"text": text[starts], "at": starts, "n": ends - starts, "lead": chosen[starts] - starts}
 
 
+def _all_stretches(block: Block, size: int) -> dict[str, np.ndarray]:
+    """``stretches`` of a large block, a few texts at a time."""
+    bounds, at, found = block.bounds, 0, []
+    while at < len(bounds) - 1:
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+        part = stretches(Block(at, block.data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]), size)
+        found.append(part | {"text": part["text"] + at, "at": part["at"] + bounds[at]})
+        at = to
+    return {k: np.concatenate([f[k] for f in found]) for k in ("text", "at", "n", "lead")}
+
+
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i] + 1, ...``, ``counts[i]`` numbers for each i."""
     ends = np.cumsum(counts)
@@ -135,9 +149,19 @@ def repeated_spans(ids, places, n, lead, data, size: int = SIZE) -> tuple[np.nda
     leading = multikey_groups(_eight(data, suffix), lambda rows, j: _eight(data, suffix[rows] + 8), 1)
     smallest, _ = _least(ids, leading)
     keep = np.flatnonzero(-_least(-ids, leading)[0] > smallest)
-    ids, places, n, lead, at, lengths, leading = (x[keep] for x in (ids, places, n, lead, at, lengths, leading))
-    if not len(ids):
-        return ids, places, places
+    if not len(keep):
+        return ids[keep], places[keep], places[keep]
+    # Equal strings have equal leading bytes, so groups of these are compared a few at a time.
+    keep = keep[np.argsort(leading[keep], kind="stable")]
+    groups = np.flatnonzero(np.diff(leading[keep], prepend=-1))
+    before = (np.cumsum(n[keep]) - n[keep])[groups] // STRINGS
+    cuts = groups[np.flatnonzero(np.diff(before, prepend=-1))]
+    found = [_compare(*(x[rows] for x in (ids, places, n, lead, at, lengths, leading)), data, size) for rows in np.split(keep, cuts[1:])]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _compare(ids, places, n, lead, at, lengths, leading, data, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The repeated spans among stretches that hold all strings with their leading bytes."""
     # Stretches that are equal as a whole need their strings compared once.
     same = multikey_groups(leading * 256 * 256 + n * 256 + lead, lambda r, j: _eight(data, at[r] + np.minimum(8 * j, lengths[r] - 8)), -(-2 * size // 8))
     owner, head = _least(ids, same)
@@ -188,7 +212,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         for batch in batches:
             owners = np.asarray(batch.column(0), np.int64)
             for block in text_blocks(batch.column(1), 2 << 20):
-                s = stretches(block, size)
+                s = _all_stretches(block, size)
                 if not len(s["at"]):
                     continue
                 bucket = np.searchsorted(splitters, _eight(block.data, s["at"] + s["lead"]), "right")

@@ -1,6 +1,7 @@
 """Repeated byte strings against a table of all of them. All texts are made up for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -44,6 +45,29 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, bucket_bytes):
     assert got == brute(rows)
 
 
+def test_few_strings_at_a_time_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "STRINGS", 100)
+    monkeypatch.setattr(substring_dedup, "PIECE_BYTES", 500)
+    test_removed_bytes_equal_brute_force(spark, monkeypatch, 1 << 30)
+
+
+def test_a_bucket_is_compared_in_bounded_memory():
+    from palimpsest.llm.grams import Block
+
+    text = np.random.default_rng(2).integers(97, 123, 3_000_000).astype(np.uint8)
+    s = substring_dedup.stretches(Block(0, text, np.array([0, len(text)])))
+    data = text[substring_dedup._spread(s["at"], s["n"] + substring_dedup.SIZE - 1)]
+    ids = np.repeat([1, 2], len(s["n"]))
+    twice = [np.tile(s[k], 2) for k in ("at", "n", "lead")]
+    data = np.tile(data, 2)
+    tracemalloc.start()
+    found, starts, ends = substring_dedup.repeated_spans(ids, *twice, data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found) == {2} and starts.min() == 0 and ends.max() == len(text)
+    assert peak < 160e6
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
