@@ -161,6 +161,35 @@ def test_rounds_resume_from_finished_rounds(spark, sf001, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, edits.collect()))
 
 
+def test_rounds_keep_every_table_without_a_job_for_each(spark, tmp_path):
+    """Six weeks of made-up actions; on day 40 one comes late, with a smaller seq than those of day 39."""
+    noon = dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(n, "edit", n, "emp-1", str(n), None) for n in range(1, 39)]
+    rows += [(50, "delete", 39, "emp-1", None, None), (45, "edit", 40, "emp-1", "7", None), (51, "revert", 40, "emp-2", None, "salary"), (52, "edit", 40, None, "1", None)]
+    made = spark.createDataFrame(rows, "seq long, op string, day int, employee_id string, salary string, property string")
+    made = made.withColumn("ts", F.lit(noon) + F.make_dt_interval("day")).withColumn("editor", F.lit("e")).drop("day")
+    nothing = {c: F.lit(None).cast("string") for c in ("first_name", "department", "hire_date", "status", "department_id")}
+    made.withColumns(nothing).write.parquet(str(tmp_path / "employee_actions.parquet"))
+    spark.createDataFrame([("emp-1",)], "employee_id string").write.parquet(str(tmp_path / "employee_base.parquet"))
+    prior = spark.createDataFrame([("emp-2", Decimal(5), False, False, "e", noon), ("emp-3", Decimal(6), False, False, "e", noon)], "employee_id string, salary decimal(12,2), is_new boolean, is_deleted boolean, editor string, updated_at timestamp")
+    prior.withColumns({c: t for c, t in nothing.items() if c != "hire_date"} | {"hire_date": F.lit(None).cast("date")}).write.parquet(str(tmp_path / "employee_write.parquet"))
+
+    out, tracker = str(tmp_path / "rounds"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("rounds", "rounds")
+    edits, outcomes, days = plans.apply_rounds(spark, str(tmp_path), out)
+    assert len(tracker.getJobIdsForGroup("rounds")) < len(days) == 40
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    def table(df):
+        return {r["employee_id"]: (r["salary"], r["is_deleted"]) for r in df.collect()}
+
+    for n in (1, 20, 38):
+        assert table(plans.edits_after_round(spark, out, days[n - 1])) == {"emp-1": (n, False), "emp-2": (5, False), "emp-3": (6, False)}
+    assert table(plans.edits_after_round(spark, out, days[38])) == {"emp-1": (38, True), "emp-2": (5, False), "emp-3": (6, False)}
+    assert table(edits) == {"emp-1": (38, True), "emp-2": (None, False), "emp-3": (6, False)}
+    assert {r["seq"]: r["outcome"] for r in outcomes.where("seq > 38").collect()} == {50: "ok", 45: "not_found", 51: "ok", 52: "invalid"}
+
+
 def test_edit_batch_is_all_or_nothing(spark, sf001, tmp_path):
     import datetime as dt
 

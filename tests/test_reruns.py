@@ -42,6 +42,8 @@ def test_rounds_resume_after_a_half_written_round(spark, sf001, tmp_path):
     leave_half_written(tmp_path / "again" / "validated")
     leave_half_written(tmp_path / "again" / first / "outcomes")
     leave_half_written(tmp_path / "again" / first / "edits")
+    leave_half_written(tmp_path / "again" / "outcomes")
+    leave_half_written(tmp_path / "again" / "edits")
     again, outcomes, _ = actions.apply_rounds(spark, sf001, str(tmp_path / "again"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert outcomes.count() == outcomes.select("seq").distinct().count() > 0
