@@ -8,6 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.llm import bloom
+from palimpsest.llm.memory import freeing
+
+
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    return bloom.build(ids.select(F.col("doc_id").cast("long")).dropna().distinct())
+
+
+def _part(docs: DataFrame, table: np.ndarray, inside: bool) -> DataFrame:
+    def choose(batches):
+        for batch in batches:
+            held = np.asarray(batch.column(0).is_valid()) & bloom.may_hold(table, np.asarray(batch.column(0).fill_null(0), np.int64))
+            yield batch.filter(pa.array(held == inside))
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(freeing(choose), "doc_id long, text string")
 
 
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -16,17 +30,8 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     A fixed-size Bloom filter does it, so that a join with ``ids`` moves few
     texts. Rows without an id are in the rest.
     """
-    table = bloom.build(ids.select(F.col("doc_id").cast("long")).dropna().distinct())
-
-    def part(inside: bool) -> DataFrame:
-        def choose(batches):
-            for batch in batches:
-                held = np.asarray(batch.column(0).is_valid()) & bloom.may_hold(table, np.asarray(batch.column(0).fill_null(0), np.int64))
-                yield batch.filter(pa.array(held == inside))
-
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, "doc_id long, text string")
-
-    return part(True), part(False)
+    table = _filter_of(ids)
+    return _part(docs, table, True), _part(docs, table, False)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

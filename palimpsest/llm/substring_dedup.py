@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.llm.grams import Block, mix, text_blocks
 from palimpsest.llm.labelled import split_by_ids
+from palimpsest.llm.memory import freeing, give_back
 from palimpsest.session import work_path
 from palimpsest.sources.tables import write_table
 
@@ -227,10 +228,14 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [_unpack(b) for b in rows["blob"]]
-        found = repeated_spans(*(np.concatenate(x) for x in zip(*parts, strict=True)), size)
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+        del parts
+        found = repeated_spans(*columns, size)
+        del columns
+        give_back()
         return pd.DataFrame(dict(zip(("doc_id", "start", "end"), found, strict=True)))
 
-    spans = used.mapInArrow(deal, "bucket long, blob binary").groupBy("bucket").applyInPandas(match, "doc_id long, start long, end long")
+    spans = used.mapInArrow(freeing(deal), "bucket long, blob binary").groupBy("bucket").applyInPandas(match, "doc_id long, start long, end long")
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = write_table(spans, work_path(docs.sparkSession, "repeated-spans"))
 
@@ -253,6 +258,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     names = ["doc_id", "text", "data", "n_bytes", "n_removed", "n_spans"]
     touched, whole = split_by_ids(docs, spans)
     rows = touched.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    rows = rows.unionByName(whole.withColumn("spans", F.lit(None).cast(rows.schema["spans"].dataType)))
-    return rows.mapInArrow(cut, "doc_id long, text string, data binary, n_bytes long, n_removed long, n_spans long")
+    rows = rows.mapInArrow(freeing(cut), "doc_id long, text string, data binary, n_bytes long, n_removed long, n_spans long")
+    data, nothing = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.lit(0).cast("long")
+    whole = whole.select("doc_id", "text", data.alias("data"), F.octet_length(data).cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"))
+    return rows.unionByName(whole)
 
