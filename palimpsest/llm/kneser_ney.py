@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.llm.grams import Block, text_blocks
-from palimpsest.llm.labelled import with_ids
+from palimpsest.llm.labelled import only_ids
+from palimpsest.llm.memory import freeing, give_back
 from palimpsest.session import checkpoint_root
 
 ORDER = 4
@@ -57,7 +58,7 @@ def gram_counts(texts: DataFrame, order: int = ORDER, by: tuple[str, ...] = ())
                     n = np.bincount(where, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), half, np.int32)), pa.array(grams), pa.array(n)], ["half", "gram", "n"])
 
-    counted = texts.select("text", F.expr(HALF).alias("half")).mapInArrow(count, "half int, gram long, n long")
+    counted = texts.select("text", F.expr(HALF).alias("half")).mapInArrow(freeing(count), "half int, gram long, n long")
     return counted.groupBy(*by, "gram").agg(F.sum("n").alias("n"))
 
 
@@ -108,7 +109,7 @@ def _packs(docs: DataFrame, order: int) -> DataFrame:
     longs = pa.list_(pa.int64())
     schema = pa.schema([("pack", pa.int64()), ("ids", longs), ("langs", pa.list_(pa.string())), ("halves", longs), ("bounds", longs), ("data", pa.binary()), ("grams", longs)])
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"), F.expr(HALF))
-    return rows.mapInArrow(pack, "pack long, ids array<long>, langs array<string>, halves array<long>, bounds array<long>, data binary, grams array<long>")
+    return rows.mapInArrow(freeing(pack), "pack long, ids array<long>, langs array<string>, halves array<long>, bounds array<long>, data binary, grams array<long>")
 
 
 def _blocks(data: bytes, bounds: np.ndarray) -> Iterator[Block]:
@@ -143,6 +144,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
                 means.append(np.where(size > 0, np.exp(np.diff(total[block.bounds], axis=0) / np.maximum(size, 1)), np.nan))
             by = np.concatenate(means)
             parts += [pd.DataFrame({"doc_id": pd.array(list(row.ids), "Int64"), "lang": list(row.langs), "half": list(row.halves), "by_0": by[:, 0], "by_1": by[:, 1]})] * int((left["pack"] == row.pack).sum())
+        del grams, surprise
+        give_back()
         return pd.concat(parts)
 
     both = packs.drop("grams").groupBy("pack").cogroup(held.join(known, "gram").groupBy("owner"))
@@ -162,7 +165,7 @@ def quality_by_perplexity(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-    trusted = with_ids(docs, ids)
+    trusted = only_ids(docs, ids)
     scored = perplexities(docs, trusted).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     unseen = F.when(F.col("half") == 0, F.col("by_1")).otherwise(F.col("by_0"))
     perplexity = F.when(F.col("trusted"), unseen).otherwise(F.sqrt(F.col("by_0") * F.col("by_1")))

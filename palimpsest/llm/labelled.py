@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from palimpsest.llm import bloom
 from palimpsest.llm.memory import freeing
+from palimpsest.session import work_path
+from palimpsest.sources.tables import write_table
 
 
 def _filter_of(ids: DataFrame) -> np.ndarray:
@@ -34,6 +36,19 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return _part(docs, table, True), _part(docs, table, False)
 
 
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` of the documents whose ``doc_id`` is in ``ids``, null texts left out.
+
+    The few others that pass the filter are found by their ids alone and stored. Spark broadcasts
+    that table while it is small, and then shuffles no text.
+    """
+    table = _filter_of(ids)
+    named = docs.select("doc_id", F.lit(None).cast("string").alias("text"))
+    others = _part(named, table, True).select("doc_id").distinct().join(ids.select(F.col("doc_id").cast("long")), "doc_id", "left_anti")
+    others = write_table(others, work_path(docs.sparkSession, "other-ids"))
+    return _part(docs, table, True).dropna().join(others, "doc_id", "left_anti")
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` of the documents in ``ids``, with its further columns."""
     return split_by_ids(docs, ids)[0].dropna().join(ids.withColumn("doc_id", F.col("doc_id").cast("long")), "doc_id")
