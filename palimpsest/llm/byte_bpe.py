@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palimpsest.llm.grams import text_blocks
+from palimpsest.llm.memory import freeing
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The published split pattern of the rank files; white space is Unicode's property.
@@ -120,7 +121,7 @@ def encode(docs: DataFrame, pieces: list[bytes], text: str = "text", ids: str =
                     [*part.columns, pa.array(encoder.encode([t or "" for t in part.column(at).to_pylist()]), pa.binary())], [*batch.schema.names, ids]
                 )
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(ids, T.BinaryType())]))
+    return docs.mapInArrow(freeing(run), T.StructType([*docs.schema, T.StructField(ids, T.BinaryType())]))
 
 
 def decode(docs: DataFrame, pieces: list[bytes], ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -132,7 +133,7 @@ def decode(docs: DataFrame, pieces: list[bytes], ids: str = "ids", data: str = "
             texts = (b"".join([pieces[i] for i in np.frombuffer(x or b"", "<u4").tolist()]) for x in column)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, data])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(data, T.BinaryType())]))
+    return docs.mapInArrow(freeing(run), T.StructType([*docs.schema, T.StructField(data, T.BinaryType())]))
 
 
 def token_digests(docs: DataFrame, pieces: list[bytes]) -> DataFrame:

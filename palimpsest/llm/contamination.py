@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.llm import bloom
 from palimpsest.llm.grams import mix, text_blocks, words
+from palimpsest.llm.memory import freeing
 
 #: Six words of up to eleven; a one is a compared word. Together they hit every
 #: 16, 20 or 25 words of which a fifth at most is changed, wherever the changes are.
@@ -26,6 +27,8 @@ PERCENT_EQUAL = 80
 MIN_EQUAL = 13
 #: Words kept on each side of a hit for the comparison.
 CONTEXT = 200
+#: Bytes of text whose seeds are found at a time: every word begins several, so this bounds a task's memory.
+PIECE_BYTES = 1 << 18
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -53,7 +56,7 @@ def _seeded(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
     def stretches(batches):
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), PIECE_BYTES):
                 found = words(block)
                 code, place = seeds(found.codes, found.bounds)
                 if known is not None:
@@ -79,7 +82,7 @@ def _seeded(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
     hit = pa.struct([("code", pa.int64()), ("place", pa.int64())])
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("codes", pa.binary()), ("hits", pa.list_(hit))])
-    return texts.mapInArrow(stretches, "id long, start long, codes binary, hits array<struct<code: long, place: long>>")
+    return texts.mapInArrow(freeing(stretches), "id long, start long, codes binary, hits array<struct<code: long, place: long>>")
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
@@ -130,6 +133,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "n_equal", "start", "end")])
     cols = ["id", "start", "codes", "item_id", "item_start", "item_codes", "shift"]
-    found = both.select(*cols).mapInArrow(compare, "doc_id long, item_id long, n_equal long, start long, end long")
+    found = both.select(*cols).mapInArrow(freeing(compare), "doc_id long, item_id long, n_equal long, start long, end long")
     best = F.max(F.struct("n_equal", (-F.col("start")).alias("s"), "end")).alias("m")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "m.n_equal", (-F.col("m.s")).alias("start"), "m.end")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palimpsest.llm.memory import freeing
+
 #: Kinds in their order; the last one holds what only the field finds.
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -211,7 +213,7 @@ def find_secrets(docs: DataFrame, field: Field | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, spans)], ["doc_id", "found"])
 
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, found array<struct<kind: string, start: long, end: long>>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(freeing(scan), "doc_id long, found array<struct<kind: string, start: long, end: long>>")
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]", field: Field | None = None) -> DataFrame:
@@ -231,4 +233,4 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]",
             i = batch.schema.get_field_index(text)
             yield batch.set_column(i, text, pa.array([clean(t) for t in batch.column(i).to_pylist()], pa.string()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(freeing(run), docs.schema)

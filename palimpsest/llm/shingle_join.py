@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from palimpsest.llm.components import connected_components
 from palimpsest.llm.grams import mix, text_blocks, windows, words
 from palimpsest.llm.labelled import split_by_ids
+from palimpsest.llm.memory import freeing
 from palimpsest.session import work_path
 from palimpsest.sources.tables import write_table
 
@@ -83,7 +84,7 @@ def common_shingles(docs: DataFrame, size: int = WORDS) -> np.ndarray:
             often = n >= max(3, len(batch) / COMMON_SHARE)
             yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(n[often])], ["code", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(freeing(count), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "code").limit(COMMON_MOST).select("code").toArrow().column(0)
     return np.asarray(top, np.int64).view(np.uint64)[::-1]
 
@@ -115,7 +116,7 @@ def sketches(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> Data
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, same binary, prefix array<long>")
+    return rows.mapInArrow(freeing(sketch), "doc_id long, n_shingles long, same binary, prefix array<long>")
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     text = split_by_ids(docs, ids)[0]
     joined = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(freeing(compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
