@@ -3,7 +3,8 @@
 The model's units are UTF-8 bytes. Its counts stay in tables sharded by
 n-gram; documents are scored by joining the n-grams they hold with those
 tables, order by order. Documents are grouped into packs first, so that an
-n-gram is looked up once per pack and not once per occurrence.
+n-gram is looked up once per pack and not once per occurrence. Packs are stored
+in buckets, and the probabilities come to them: no text is shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from palimpsest.llm.grams import Block, text_blocks
 from palimpsest.llm.labelled import only_ids
 from palimpsest.llm.memory import freeing, give_back
-from palimpsest.session import checkpoint_root
+from palimpsest.session import checkpoint_root, work_path
+from palimpsest.sources.tables import write_buckets
 
 ORDER = 4
 PACK_BYTES = 16 << 20
@@ -123,7 +125,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
     The last two are the perplexity per byte under a model of either half of
     ``trusted``; ``half`` is the one that the row's own text belongs to. An empty or null text has no perplexity (null).
     """
-    packs = _packs(docs, order).checkpoint()
+    packs = write_buckets(_packs(docs, order), work_path(docs.sparkSession, "packs"), "pack")
     held = packs.select(F.col("pack").alias("owner"), F.explode("grams").alias("gram"))
     wanted = held.select("gram").distinct().checkpoint()
     counts = gram_counts(trusted, order, ("half",)).checkpoint()

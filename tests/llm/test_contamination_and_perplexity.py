@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from palimpsest.llm.contamination import best_stretch, contaminated, seeds
-from palimpsest.llm.kneser_ney import gram_counts, gram_probabilities, quality_by_perplexity
+from palimpsest.llm.kneser_ney import gram_counts, gram_probabilities, perplexities, quality_by_perplexity
 from palimpsest.session import checkpoint_root
 
 
@@ -71,6 +71,16 @@ def test_junk_goes_and_fluent_text_stays(spark):
     assert {r.doc_id for r in got if not r.kept} == {100, 101, 102}
 
 
+def test_texts_are_scored_where_they_are_stored(spark):
+    checkpoint_root(spark)
+    docs = spark.createDataFrame([(i, f"rain falls on hill {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    scored = perplexities(docs, docs.select("text"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(owner#" in plan and "hashpartitioning(pack#" not in plan
+    assert sorted(r.doc_id for r in scored.collect() if r.by_0 > 1 and r.by_1 > 1) == list(range(20))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
+
+
 def test_limit_parts_stuttering_from_unseen_fluent_text(spark):
     rng = random.Random(8)
     parts = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "i", "or")]
